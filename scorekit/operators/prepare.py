@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions import parsing
@@ -28,7 +28,7 @@ def whitelist_status(whitelist: DataFrame, columns: list[str],
                      non_features=NON_FEATURES) -> DataFrame:
     """One row per whitelist entry: its clean name and 'ok', 'duplicate',
     'absent' or 'not_feature'."""
-    w = F.Window.partitionBy("clean_name").orderBy("position")
+    w = Window.partitionBy("clean_name").orderBy("position")
     cols = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
     nonf = F.array(*[F.lit(c) for c in non_features])
     clean = parsing.trimmed("feature_name")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,3 +86,27 @@ def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     if len(rows) <= max_rows:
         return df.sparkSession.createDataFrame(rows, df.schema)
     return cut_lineage(df)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, map and
+    apply functions), once per application.  Where the package is already
+    installed on the executors the shipped copy is the same code."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="scorekit-code-")
+    path = os.path.join(folder, "scorekit.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.join("scorekit", os.path.relpath(full, root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
