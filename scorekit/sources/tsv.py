@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType)
 
 from scorekit.functions import parsing
 
@@ -24,7 +25,9 @@ EXPORT_COLUMNS = [
     ("user_completed_rate2", "double"), ("city_id", "string"), ("create_hour", "int"),
 ]
 EXPORT_HEADER = "\t".join(c for c, _ in EXPORT_COLUMNS)
-EXPORT_SCHEMA = StructType.fromDDL(", ".join(f"{c} {t}" for c, t in EXPORT_COLUMNS))
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+          "date": DateType(), "string": StringType()}
+EXPORT_SCHEMA = StructType([StructField(c, _TYPES[t]) for c, t in EXPORT_COLUMNS])
 REQUIRED = ("order_id", "dt")
 NULL_TOKENS = ("", "\\N", "NULL", "null")
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
