@@ -306,13 +306,13 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return per.unionByName(means)
 
 
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def grid_search(spark: SparkSession, folder: str, num_round: int | None = None) -> DataFrame:
     """Five-fold AUC of every (max_depth, eta) setting of the grid, all
     trained in the same passes; the best setting is refitted on all rows and
-    saved."""
+    saved.  ``num_round`` overrides the grid's round count."""
     data, feats, st = _cv_data(spark, folder)
     g = st.grid
-    base = st.boost.replace(num_round=g.get("num_round", 100))
+    base = st.boost.replace(num_round=num_round or g.get("num_round", 100))
     folds = g.get("folds", st.cv_num)
     settings = [(d, e) for d in g.get("max_depth", [5, 6, 7]) for e in g.get("eta", [0.2, 0.3])]
     specs = [boosting.ModelSpec(f"d{d}_e{e}_f{k}", base.replace(max_depth=d, eta=e), holdout_fold=k)
@@ -369,7 +369,8 @@ def leaf_logistic(spark: SparkSession, folder: str) -> DataFrame:
                          vector_to_array("probability")[1].alias("score"))
 
 
-def out_of_time_workflow(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_time_workflow(spark: SparkSession, folder: str, num_round: int = 200,
+                         max_depth: int = 8) -> DataFrame:
     """The experiment job: values cast with default -1 and zeros remapped,
     invalid vehicle classes and order types dropped, deep trees trained on
     the training period and the test period scored."""
@@ -382,7 +383,7 @@ def out_of_time_workflow(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tagged.select("*", *[F.col(d).alias(f"_dim_{d}") for d in dims])
     prepared = prepare.remap_zero(prepare.cast_with_default(tagged, feats), feats)
     prepared = prepared.withColumn("_key", F.xxhash64("order_id", "loaded_at"))
-    s = BoostSettings(num_round=200, max_depth=8, eta=0.05, min_child_weight=10,
+    s = BoostSettings(num_round=num_round, max_depth=max_depth, eta=0.05, min_child_weight=10,
                       subsample=0.8, gamma=1.0, missing=None, seed=st.boost.seed)
     model = train_model(prepared, feats, s, "experiment", missing=None)
     test = prepared.filter(F.col("period") == "test")

@@ -46,7 +46,7 @@ def _lit(s: str) -> str:
 
 def _field_sql(i: int, ctype: str) -> tuple[str, str]:
     """(value expression, bad-field condition) for field ``i``."""
-    f = f"_f[{i}]"
+    f = f"get(_f, {i})"
     is_null = f"({f} IN ({', '.join(_lit(t) for t in NULL_TOKENS)}))"
     if ctype in ("bigint", "int"):
         ok = f"({f} RLIKE {_lit(parsing.INTEGER_PATTERN)} AND try_cast({f} AS {ctype.upper()}) IS NOT NULL)"
@@ -81,24 +81,29 @@ def check_headers(lines: DataFrame, header: str = EXPORT_HEADER) -> None:
 
 def parse_lines(lines: DataFrame, columns=EXPORT_COLUMNS) -> DataFrame:
     """Every data line with its parsed fields and ``_reasons`` (empty when
-    the line is good).  Empty lines and header lines are dropped."""
+    the line is good).  Empty lines and header lines are dropped.
+
+    Fields are split once; each field's value and its bad-field flag are
+    separate columns, so the reason list only refers to plain columns."""
     header = "\t".join(c for c, _ in columns)
     c = clean_lines(lines).filter((F.col("_clean") != "") & (F.col("_clean") != header))
-    c = c.withColumn("_f", F.split("_clean", "\t", -1))
     n = len(columns)
-    exprs, checks = [], []
+    split = c.selectExpr("path", "line_no", "line", "split(_clean, '\t', -1) AS _f")
+    split = split.selectExpr("*", "size(_f) AS _nf")
+    exprs = []
     for i, (name, ctype) in enumerate(columns):
         val, bad = _field_sql(i, ctype)
-        exprs.append(f"CASE WHEN size(_f) = {n} THEN {val} END AS {name}")
-        checks.append(f"CASE WHEN size(_f) = {n} AND {bad} THEN 'bad {name}' END")
-    reasons = (f"filter(array(CASE WHEN size(_f) <> {n} THEN concat('expected {n} fields, found ', "
-               f"size(_f)) END, {', '.join(checks)}), x -> x IS NOT NULL)")
-    parsed = c.selectExpr("path", "line_no", "line", *exprs, f"{reasons} AS _reasons")
-    for name in REQUIRED:
-        parsed = parsed.withColumn("_reasons", F.when(
-            (F.size("_reasons") == 0) & F.col(name).isNull(),
-            F.array(F.lit(f"missing {name}"))).otherwise(F.col("_reasons")))
-    return parsed
+        exprs.append(f"CASE WHEN _nf = {n} THEN {val} END AS {name}")
+        exprs.append(f"(_nf = {n} AND {bad}) AS _bad_{i}")
+    typed = split.selectExpr("path", "line_no", "line", "_nf", *exprs)
+    any_bad = " OR ".join(f"_bad_{i}" for i in range(n))
+    items = [f"CASE WHEN _nf <> {n} THEN concat('expected {n} fields, found ', _nf) END"]
+    items += [f"CASE WHEN _bad_{i} THEN 'bad {name}' END" for i, (name, _) in enumerate(columns)]
+    items += [f"CASE WHEN _nf = {n} AND NOT ({any_bad}) AND {name} IS NULL THEN 'missing {name}' END"
+              for name in REQUIRED]
+    reasons = f"filter(array({', '.join(items)}), x -> x IS NOT NULL)"
+    names = [c for c, _ in columns]
+    return typed.selectExpr("path", "line_no", "line", *names, f"{reasons} AS _reasons")
 
 
 def good_rows(parsed: DataFrame, columns=EXPORT_COLUMNS) -> DataFrame:
