@@ -103,16 +103,16 @@ class TreeModel:
     def n_nodes(self) -> int:
         return sum(len(t) for t in self.trees)
 
-    def validate(self) -> None:
-        """Every split node has both children and a feature; every leaf a value;
-        every node other than the root hangs under a split."""
+    def validate(self, strict: bool = True) -> None:
+        """Every split node has both children (and, when ``strict``, a feature
+        and a threshold); every node other than the root hangs under a split."""
         for ti, t in enumerate(self.trees):
             if 1 not in t:
                 raise BrokenModelError(f"tree {ti} has no root")
             for k, nd in t.items():
                 if nd.is_leaf:
                     continue
-                if nd.feature is None or nd.threshold is None:
+                if strict and (nd.feature is None or nd.threshold is None):
                     raise BrokenModelError(f"tree {ti} node {k} is neither split nor leaf")
                 for c in (2 * k, 2 * k + 1):
                     if c not in t:
@@ -168,9 +168,14 @@ def _walk_sql(tree: dict[int, Node], cols: dict[str, str], k: int, leaf_index: b
         raise BrokenModelError(f"missing node {k}")
     if nd.is_leaf:
         return str(k) if leaf_index else sql_double(nd.leaf_value)
-    v = cols[nd.feature]
-    go_left = (f"({v} IS NULL AND {'true' if nd.missing_left else 'false'}) OR "
-               f"({v} <= {sql_double(nd.threshold)})")
+    ml = "true" if nd.missing_left else "false"
+    if nd.feature is None:                 # no feature: the value is missing
+        go_left = ml
+    elif nd.threshold is None:             # no threshold: only missing values can go left
+        go_left = f"({cols[nd.feature]} IS NULL AND {ml})"
+    else:
+        v = cols[nd.feature]
+        go_left = f"({v} IS NULL AND {ml}) OR ({v} <= {sql_double(nd.threshold)})"
     return (f"CASE WHEN {go_left} THEN {_walk_sql(tree, cols, 2 * k, leaf_index)} "
             f"ELSE {_walk_sql(tree, cols, 2 * k + 1, leaf_index)} END")
 
@@ -201,8 +206,8 @@ def _arrays(model: TreeModel, features: list[str]):
                 val[ti, k] = nd.leaf_value
             else:
                 leaf[ti, k] = False
-                fi[ti, k] = index[nd.feature]
-                th[ti, k] = nd.threshold
+                fi[ti, k] = index[nd.feature] if nd.feature is not None else len(features)
+                th[ti, k] = nd.threshold if nd.threshold is not None else np.nan
                 ml[ti, k] = bool(nd.missing_left)
     return fi, th, ml, leaf, val, depth
 
@@ -210,6 +215,7 @@ def _arrays(model: TreeModel, features: list[str]):
 def walk_arrays(x: np.ndarray, arrays) -> np.ndarray:
     """Leaf node per row and tree for a value matrix ``x`` (NaN is missing)."""
     fi, th, ml, leaf, val, depth = arrays
+    x = np.column_stack([x, np.full(x.shape[0], np.nan)])   # last column: always missing
     n_rows = x.shape[0]
     out = np.empty((n_rows, fi.shape[0]), np.int64)
     rows = np.arange(n_rows)
@@ -221,7 +227,8 @@ def walk_arrays(x: np.ndarray, arrays) -> np.ndarray:
             if not active.any():
                 break
             v = x[rows, np.maximum(f, 0)]
-            left = np.where(np.isnan(v), ml[t, node], v <= th[t, node])
+            with np.errstate(invalid="ignore"):
+                left = np.where(np.isnan(v), ml[t, node], v <= th[t, node])
             node = np.where(active, 2 * node + (~left).astype(np.int64), node)
         out[:, t] = node
     return out

@@ -24,9 +24,12 @@ LEAF_MODEL = "risk_gbt_b"
 
 # -- saved models -------------------------------------------------------------
 
-def saved_model(spark: SparkSession, folder: str, name: str = SAVED_MODEL) -> trees.TreeModel:
+def saved_model(spark: SparkSession, folder: str, name: str = SAVED_MODEL,
+                strict: bool = False) -> trees.TreeModel:
+    """A model of the node table.  Scoring only needs every split to have
+    both children; ``strict`` also requires a feature and a threshold."""
     model = trees.TreeModel.load(inputs.table(spark, folder, "model_trees"), name)
-    model.validate()
+    model.validate(strict)
     return model
 
 
@@ -92,7 +95,7 @@ def load_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """Load and validate the saved model, score the test period and publish
     the scores and feature weights."""
     st = inputs.settings(spark, folder)
-    model = saved_model(spark, folder)
+    model = saved_model(spark, folder, strict=True)
     s = prepare.split_out_of_time(inputs.samples(spark, folder), st.split)
     s = s.filter(F.col("period") == "test")
     scored = trees.score_column(s.select("order_id", "loaded_at", "label", *model.used_features()),
