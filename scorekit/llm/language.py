@@ -38,9 +38,6 @@ class ByteGru:
     def parameters(self) -> list[np.ndarray]:
         return [self.x, self.u, self.v, self.b]
 
-    def _inputs(self, seen: np.ndarray) -> np.ndarray:
-        return np.stack([self.x[0].take(seen[0], axis=1), self.x[1].take(seen[1], axis=1)])
-
     def states(self, windows: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Hidden states (time, direction, window, hidden) of byte windows;
         the backward direction's are in its own order of reading."""
@@ -48,12 +45,15 @@ class ByteGru:
         order = np.ascontiguousarray(np.stack([windows.T, windows.T[::-1]], 1))
         out = np.empty((length, 2, n, self.hidden), np.float32)
         h = np.zeros((2, n, self.hidden), np.float32)
+        # the gates' logistic function is taken by way of tanh, at half its argument
+        half = np.array([0.5, 0.5, 1], np.float32)[None, :, None, None]
+        x, u, a = self.x * half, self.u * half, np.empty((2, 3, n, self.hidden), np.float32)
         for t in range(length):
-            a, m = self._inputs(order[t]), h[:, None] @ self.u
-            gates = a[:, :2]
+            for d in (0, 1):
+                x[d].take(order[t, d], axis=1, out=a[d], mode="clip")
+            m, gates = h[:, None] @ u, a[:, :2]
             gates += m[:, :2]
-            gates *= 0.5
-            np.tanh(gates, out=gates)       # the logistic function by way of tanh
+            np.tanh(gates, out=gates)
             gates *= 0.5
             gates += 0.5
             c = gates[:, 1] * m[:, 2]
@@ -73,9 +73,9 @@ class ByteGru:
         p = s[:, 0] @ self.v[0]
         p += (s[:, 1] @ self.v[1])[::-1]
         p += self.b
-        p -= p.max(-1, keepdims=True)
+        np.clip(p, -40, 40, out=p)
         np.exp(p, out=p)
-        p /= p.sum(-1, keepdims=True)
+        p /= p @ np.ones((len(self.b), len(self.b)), np.float32)     # faster than a sum over a short axis
         return p
 
     def gradients(self, windows: np.ndarray, target: np.ndarray) -> tuple[float, list[np.ndarray]]:
