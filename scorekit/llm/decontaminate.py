@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,9 +248,9 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for search in _searches(docs.select(F.col("text").cast("string")), benchmark):
         def run(batches, search=search):
             for b in batches:
-                leaked = {f[0] for f in search.leaks(texts_of(b["text"]))}
-                yield b[[i not in leaked for i in range(len(b))]]
-        out = out.mapInPandas(run, docs.schema)
+                leaked = {f[0] for f in search.leaks(texts_of(b.column("text").to_pylist()))}
+                yield b.filter(pa.array([i not in leaked for i in range(b.num_rows)], pa.bool_()))
+        out = out.mapInArrow(run, docs.schema)
     return out
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,6 +212,20 @@ def document_languages(docs: DataFrame) -> DataFrame:
     return predict(rows.select("doc_id", held.alias("held_out"), "text"), train(rows.filter(~held)))
 
 
+def documents_in_known_languages(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text is in a language that
+    the labelled rows teach: not ``und``, and with probability ``min_score`` or more."""
+    net = train(docs.select("doc_id", "text", "lang"))
+    if net is None:
+        return docs.filter("false")
+
+    def run(batches):
+        for b in batches:
+            names, score = net.label_texts(texts_of(b.column("text").to_pylist()))
+            yield b.filter(pa.array([n != UNKNOWN and p >= min_score for n, p in zip(names, score)], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document of the ``documents`` table."""
     return document_languages(table(spark, folder, "documents"))

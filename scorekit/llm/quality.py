@@ -18,26 +18,27 @@ from scorekit.llm.common import id_remainder, table
 SAMPLE_ROWS = 20_000
 TREES, DEPTH = 24, 3
 
-# share of characters left when a class is removed tells the class's share
+# over p, the parts of a text: its characters, letters and words
 STATISTICS = {
-    "log_chars": "ln(1 + n)",
-    "upper_share": "length(regexp_replace(t, '[^\\\\p{Lu}]+', '')) / greatest(n, 1)",
-    "letter_share": "letters / greatest(n, 1)",
-    "digit_share": "length(regexp_replace(t, '[^0-9]+', '')) / greatest(n, 1)",
-    "mark_share": "length(regexp_replace(t, '[\\\\p{L}0-9\\\\s.,]+', '')) / greatest(n, 1)",
-    "word_length": "letters / greatest(size(w), 1)",
-    "distinct_words": "size(array_distinct(w)) / greatest(size(w), 1)",
-    "distinct_by_size": "size(array_distinct(w)) / sqrt(greatest(size(w), 1))",
+    "log_chars": "ln(1 + p.n)",
+    "upper_share": "length(regexp_replace(p.t, '[^\\\\p{Lu}]+', '')) / greatest(p.n, 1)",
+    "letter_share": "p.letters / greatest(p.n, 1)",
+    "digit_share": "length(regexp_replace(p.t, '[^0-9]+', '')) / greatest(p.n, 1)",
+    "mark_share": "length(regexp_replace(p.t, '[\\\\p{L}0-9\\\\s.,]+', '')) / greatest(p.n, 1)",
+    "word_length": "p.letters / greatest(size(p.w), 1)",
+    "distinct_words": "size(array_distinct(p.w)) / greatest(size(p.w), 1)",
+    "distinct_by_size": "size(array_distinct(p.w)) / sqrt(greatest(size(p.w), 1))",
 }
+# Each lambda names a value once, so however often it is used, and wherever
+# Spark moves the expression, a text is read once for each of its statistics.
+_STATS = """transform(transform(array(coalesce(text, '')),
+ t -> struct(t, length(t) as n, length(regexp_replace(t, '[^\\\\p{L}]+', '')) as letters, split(t, '[ \\n]+') as w)),
+ p -> struct(""" + ", ".join(f"double({e}) as {k}" for k, e in STATISTICS.items()) + "))"
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with a struct ``stats`` of doubles in place of its text."""
-    keep = [c for c in docs.columns if c != "text"]
-    base = docs.select(*keep, F.coalesce("text", F.lit("")).alias("t")).selectExpr(
-        *keep, "t", "length(t) as n", "length(regexp_replace(t, '[^\\\\p{L}]+', '')) as letters",
-        "split(t, '[ \\n]+') as w")
-    return base.select(*keep, F.struct(*[F.expr(e).cast("double").alias(k) for k, e in STATISTICS.items()]).alias("stats"))
+def statistics() -> Column:
+    """Statistics of column ``text`` as a struct of doubles; null is empty."""
+    return F.expr(f"{_STATS}[0]")
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,9 @@ class RuleModel:
     rules: tuple[tuple[Rule, float], ...]
 
     def column(self) -> Column:
-        """Probability of good quality as a Spark expression over ``stats``."""
+        """Probability that column ``text`` is of good quality."""
         terms = [f"if({r.sql()}, {w!r}D, 0D)" for r, w in self.rules]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
+        return F.expr(f"transform({_STATS}, stats -> 1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])}))))[0]")
 
 
 def _tree_rules(data: dict[str, np.ndarray], residual: np.ndarray, rows: np.ndarray, value: np.ndarray, depth: int, tests: tuple) -> list[Rule]:
@@ -156,8 +157,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     share = min(1.0, sample_rows / max(known.count(), 1))
     drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
     # the sample is bounded, so it can go to every task and texts need no shuffle
-    rows = with_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).select(
-        "doc_id", "quality", "stats.*").toPandas().sort_values(["doc_id", "quality", *STATISTICS])
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+        "doc_id", "quality", statistics().alias("stats")).select("doc_id", "quality", "stats.*").toPandas().sort_values(["doc_id", "quality", *STATISTICS])
     return fit_rules({k: rows[k].to_numpy(float) for k in STATISTICS}, rows["quality"].to_numpy(float))
 
 
@@ -171,10 +172,15 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     held = id_remainder(F.col("doc_id"), 3) == 1
     model = train(rows.filter(~held), labels)
-    scored = with_statistics(rows).select("doc_id", held.alias("held_out"), model.column().alias("score"))
+    scored = rows.select("doc_id", held.alias("held_out"), model.column().alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``min_score`` or more."""
+    return docs.filter(train(docs, labels).column() >= min_score)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document of ``documents``, learnt from ``labels``."""
     return document_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))

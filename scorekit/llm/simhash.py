@@ -177,6 +177,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs``, with all columns, with one document of each group: the one
+    with the smallest doc_id.  Rows that share an id are one document; rows
+    without an id stay."""
+    groups = near_duplicate_groups(docs)
+    gone = stored(groups.filter("doc_id != component_id").select("doc_id").distinct(), "duplicate-ids")
+    repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(gone, "doc_id", "left_anti")
+    # few ids repeat, so only their rows are shuffled to be compared
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicate_groups(table(spark, folder, "documents"))

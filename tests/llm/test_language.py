@@ -44,6 +44,10 @@ def test_held_out_documents_get_their_language(spark):
     assert [got[i]["lang_pred"] for i in (900, 901, 902, 903)] == ["und"] * 3 + ["cc"]
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert language.document_languages(df).count() == len(rows) + len(odd)
+    kept = language.documents_in_known_languages(df)
+    assert kept.columns == df.columns
+    assert {r["doc_id"] for r in kept.collect()} >= {i for i, _, _ in rows} | {None, 903}
+    assert kept.filter("doc_id in (900, 901, 902)").count() == 0
     assert {r["lang_pred"] for r in language.document_languages(df.withColumn("lang", df["lang"].substr(9, 1)).limit(3).filter("false")).collect()} == set()
 
 

@@ -33,9 +33,11 @@ def test_column_scores_like_the_rules_and_separates_noise(spark):
     assert blank["score"] == 0.5
     assert quality.document_quality(df.limit(0), labels).collect() == []
 
-    stats = quality.with_statistics(df.filter("doc_id < 600")).cache()
     model = quality.train(df, labels)
-    got = stats.select("stats.*", model.column().alias("p")).toPandas()
+    got = df.filter("doc_id < 600").select(quality.statistics().alias("stats"), model.column().alias("p")).select("stats.*", "p").toPandas()
     data = {k: got[k].to_numpy() for k in quality.STATISTICS}
     margin = model.intercept + sum(w * r.holds(data) for r, w in model.rules)
     assert np.allclose(got["p"], 1 / (1 + np.exp(-margin)))
+    kept = quality.good_documents(df, labels)
+    assert kept.columns == df.columns
+    assert {r["doc_id"] for r in kept.filter("doc_id between 10 and 599").collect()} == {i for i in range(10, 600) if i % 3}

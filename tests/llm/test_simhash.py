@@ -65,3 +65,6 @@ def test_groups_keep_every_row_and_name_the_smallest_id(spark):
     got = sorted((r["doc_id"] or -1, r["component_id"]) for r in simhash.near_duplicate_groups(df).collect())
     assert got == [(-1, 3), (1, 1), (3, 3), (3, 3), (7, 3), (8, 8), (9, 8)]
     assert simhash.near_duplicate_groups(df.limit(0)).collect() == []
+    kept = simhash.without_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 1, 3, 8]
