@@ -78,13 +78,13 @@ def _laid_out(texts: list[str], vocabulary: dict[str, int]):
 
 
 def _added(df: DataFrame, run, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of the arrays that ``run`` yields for each batch of texts: per task,
-    then in up to 16 tasks, then here."""
+    """Sum of the (rows, values) of an array that ``run`` yields for batches of
+    texts: per task, then in up to 16 tasks, then here."""
     def partial(batches):
         total = np.zeros(shape)
         for b in batches:
-            for part in run(texts_of(b["text"])):
-                total += part
+            for rows, values in run(texts_of(b["text"])):
+                total[rows] += values
         yield pd.DataFrame({"part": [total.tobytes()]})
 
     def merge(batches):
@@ -161,7 +161,7 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
             held = np.unique(passage[ids > 0] * v + ids[ids > 0])
             out = np.bincount(held % v, minlength=v).astype(float)
             out[0] = passage[-1] + 1
-            yield out
+            yield slice(None), out
     found = _added(docs, seen, (v,))
     weight = np.log((2 + found[0]) / (1 + found))
     weight[found > COMMON * found[0] + 20] = 0
@@ -186,9 +186,8 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
             row = np.repeat(np.arange(len(first)), np.diff(first, append=len(at)))
             order = np.argsort(terms, kind="stable")
             start = np.flatnonzero(np.diff(terms[order], prepend=-1))
-            out = np.zeros((v, rank))
-            out[terms[order][start]] = np.add.reduceat(y[row[order]], start, axis=0) * weight[terms[order][start], None]
-            yield out
+            met = terms[order][start]
+            yield met, np.add.reduceat(y[row[order]], start, axis=0) * weight[met, None]
     z = _added(docs, sketch, (v, rank))
     scale = 10 * (found[1:] * weight[1:] ** 2).max(initial=1) / max((own ** 2).sum(1).mean() if len(own) else 1, 1e-9)
     z += scale * (own.T @ (own @ test))

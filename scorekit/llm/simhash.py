@@ -9,8 +9,6 @@ budget, so most of the space is never visited.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -23,7 +21,6 @@ from scorekit.llm.components import connected_components, star_links
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 CELL_SIZE = 4096        # fingerprints that one side of a join task holds, about
-MAX_PREFIX_BITS = 16    # bounds the table of prefix counts
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -60,10 +57,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 def _pairs_within(a: np.ndarray, b: np.ndarray, same: bool, budget: int, depth: int):
     """Yield arrays (i, j) of positions in the sorted fingerprints ``a`` and
-    ``b`` that differ in at most ``budget`` bits.  Each side shares its first
+    ``b`` that differ in at most ``budget`` bits.  All share their first
     ``depth`` bits.  With ``same`` both sides are one set and i < j."""
-    start = popcounts(a[:1] ^ b[:1]) if depth == 64 else popcounts((a[:1] ^ b[:1]) >> np.uint64(64 - depth)) if depth else np.zeros(1, np.int64)
-    one = np.array([0]), np.array([len(a)]), np.array([0]), np.array([len(b)]), start
+    one = np.array([0]), np.array([len(a)]), np.array([0]), np.array([len(b)]), np.array([0])
     todo = [(63 - depth, one)]
     while todo:
         bit, (a0, a1, b0, b1, dist) = todo.pop()
@@ -110,35 +106,42 @@ def links_within(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect exactly the distinct fingerprints (column
     ``bits``) that a chain of pairs within ``max_bits`` connects.
 
-    The top of the trie becomes the grid of join tasks: fingerprints are dealt
-    by their first bits, and two prefixes meet only if they differ within the
-    budget.  A crowded prefix is split into cells that meet one another.  Each
-    task returns a star per class instead of all its pairs, so a dense group
-    never costs more rows than members.
+    Of ``max_bits`` + 1 equal blocks of bits, such a pair shares one whole.  So
+    there is a trie for each block, with that block first, and only nodes that
+    share the top of a trie are walked together: each fingerprint goes to as
+    many tasks as there are blocks, however many fingerprints there are.  A
+    crowded top is split into cells that meet one another.  Each task returns a
+    star per class instead of all its pairs, so a dense group never costs more
+    rows than members.
     """
+    blocks = max_bits + 1
+    width = 64 // blocks
     n = bits.count()
-    depth = min(MAX_PREFIX_BITS, max(0, int(np.ceil(np.log2(max(n, 1) / CELL_SIZE)))))
-    counts = np.zeros(1 << depth, np.int64)
-    prefix = F.shiftrightunsigned("bits", 64 - depth) if depth else F.lit(0).cast("long")
-    for r in bits.groupBy(prefix.alias("p")).count().collect():     # at most 2^16 rows
-        counts[r["p"]] = r["count"]
+    depth = min(width, 12, max(0, int(np.ceil(np.log2(max(n, 1) / CELL_SIZE)))))
+    counts = np.zeros((blocks, 1 << depth), np.int64)
+    for k in range(blocks if depth else 0):     # at most 2^12 rows each
+        top = F.shiftrightunsigned(F.shiftleft("bits", k * width), 64 - depth)
+        for r in bits.groupBy(top.alias("top")).count().collect():
+            counts[k, r["top"]] = r["count"]
+    if not depth:
+        counts[:] = n
     cells = -(-counts // (4 * CELL_SIZE))
-    first = np.cumsum(cells) - cells
-    masks = [sum(1 << i for i in c) for k in range(min(max_bits, depth) + 1) for c in combinations(range(depth), k)]
+
+    def turned(v: np.ndarray, by: int) -> np.ndarray:
+        return v << np.uint64(by) | v >> np.uint64(64 - by) if by else v
 
     def deal(batches):
         for batch in batches:
             v = batch["bits"].to_numpy().view(np.uint64)
-            p = (v >> np.uint64(64 - depth)).astype(np.int64) if depth else np.zeros(len(v), np.int64)
-            mixed = (v * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-            own = first[p] + mixed.astype(np.int64) % np.maximum(cells[p], 1)
-            for mask in masks:
-                q = p ^ mask
-                for k in range(int(cells[q].max(initial=0))):
-                    there = cells[q] > k
-                    mine, other = own[there], first[q][there] + k
-                    yield pd.DataFrame({"lo": np.minimum(mine, other), "hi": np.maximum(mine, other),
-                                        "side": mine > other, "bits": v[there].view(np.int64)})
+            mixed = ((v * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64)
+            for k in range(blocks):
+                own = turned(v, k * width)
+                top = (own >> np.uint64(64 - depth)).astype(np.int64) if depth else np.zeros(len(v), np.int64)
+                mine = mixed % np.maximum(cells[k, top], 1)
+                for other in range(int(cells[k, top].max(initial=0))):
+                    there = cells[k, top] > other
+                    yield pd.DataFrame({"block": k, "top": top[there], "lo": np.minimum(mine[there], other), "hi": np.maximum(mine[there], other),
+                                        "side": mine[there] > other, "bits": own[there].view(np.int64)})
 
     def join(cell: pd.DataFrame) -> pd.DataFrame:
         v, side = cell["bits"].to_numpy().view(np.uint64), cell["side"].to_numpy()
@@ -151,10 +154,11 @@ def links_within(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             for i, j in _pairs_within(a, b, same, max_bits, depth):
                 labels = star_links(i, j if same else j + len(a), labels)
         tied = np.flatnonzero(labels != np.arange(len(both)))
-        return pd.DataFrame({"a": both[tied].view(np.int64), "b": both[labels[tied]].view(np.int64)})
+        back = turned(both, (64 - int(cell["block"].iat[0]) * width) % 64).view(np.int64)
+        return pd.DataFrame({"a": back[tied], "b": back[labels[tied]]})
 
-    return (bits.select("bits").mapInPandas(deal, "lo long, hi long, side boolean, bits long")
-            .groupBy("lo", "hi").applyInPandas(join, "a long, b long"))
+    return (bits.select("bits").mapInPandas(deal, "block int, top long, lo long, hi long, side boolean, bits long")
+            .groupBy("block", "top", "lo", "hi").applyInPandas(join, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
