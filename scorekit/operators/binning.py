@@ -65,7 +65,8 @@ def left_closed_bucket(value: Column, cuts: Column) -> Column:
 def format_bound(x: Column, decimals: int = 3) -> Column:
     """A bound rounded half-up and printed in plain decimal form with at
     least one digit after the point, e.g. 1.0, 0.125, -3.5."""
-    d = F.round(x, decimals).cast(f"decimal(38,{max(decimals, 1)})").cast("string")
+    d = F.coalesce(F.round(x, decimals).try_cast(f"decimal(38,{max(decimals, 1)})").cast("string"),
+                   F.format_string("%.1f", x.cast("double")))      # beyond 38 digits, or infinite
     stripped = F.regexp_replace(d, "0+$", "")
     return F.when(x.isNull(), F.lit(None)).otherwise(
         F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped))

@@ -140,9 +140,8 @@ def filter_valid_rows(df: DataFrame, vehicle_col: str = "order_vehicle_id",
                       lo: int = 1, hi: int = 2) -> DataFrame:
     """Drop rows with an unknown vehicle class or an order type outside
     ``[lo, hi]``; null counts as the unknown value."""
-    v = F.coalesce(F.col(vehicle_col).cast("double"), F.lit(float(unknown)))
-    t = F.coalesce(F.col(type_col).cast("double"), F.lit(float(unknown)))
-    return df.filter((v != F.lit(float(unknown))) & t.between(float(lo), float(hi)))
+    # a null fails both tests; plain columns let the scan skip rows
+    return df.filter((F.col(vehicle_col) != unknown) & F.col(type_col).between(lo, hi))
 
 
 def period_column(split, date_col: str = "dt") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorekit.functions import parsing
 from scorekit.operators import analysis, drift, histogram, prepare
 from scorekit.plans import inputs
-from scorekit.session import cut_lineage, materialize_small, persist
+from scorekit.session import cut_lineage, materialize_small, persist, scratch_path
 
 ANALYSIS_LABELS = (0, 1)
 
@@ -89,10 +89,13 @@ def coerce_and_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared features packed into an array in the table's column order."""
+    """Prepared features packed into an array in the table's column order;
+    the names in that order are written to a feature-names table."""
     df = inputs.samples(spark, folder)
     names = prepare.features_in_table_order([n for _, n in inputs.whitelist(spark, folder)],
                                             df.columns)
+    spark.createDataFrame([(i, n) for i, n in enumerate(names, 1)], "position int, feature_name string") \
+        .write.parquet(scratch_path(spark, "feature-names"))
     prepared = prepare.coerce_and_fill(df, names)
     return prepare.assemble_features(prepared, names, ["order_id", "loaded_at", "dt", "label"])
 
@@ -135,9 +138,10 @@ class SampleScreen:
     """The shared histogram of one sample table: labels, periods or both."""
 
     def __init__(self, df: DataFrame, features: list[str], counts: dict, parts: int = 10,
-                 decimals: int = 3):
+                 decimals: int = 3, psi_parts: int | None = None):
         self.features = features
         self.parts = parts
+        self.psi_parts = psi_parts or parts
         self.decimals = decimals
         self.hist = cut_lineage(histogram.cell_histogram(df, features, counts))
         self.screen = materialize_small(histogram.screening(self.hist, features))
@@ -151,7 +155,7 @@ class SampleScreen:
                                         self.parts, self.decimals)
 
     def drift(self) -> drift.DriftAnalysis:
-        return drift.DriftAnalysis(self.kept_hist(), ["feature"], self.parts, self.decimals)
+        return drift.DriftAnalysis(self.kept_hist(), ["feature"], self.psi_parts, self.decimals)
 
 
 def sample_screen(spark: SparkSession, folder: str, with_labels: bool = True,
@@ -168,7 +172,7 @@ def sample_screen(spark: SparkSession, folder: str, with_labels: bool = True,
         if "sample_split" not in df.columns:
             raise ValueError("the sample table has no sample_split column")
         counts.update(histogram.split_counts("sample_split"))
-    return SampleScreen(df, feats, counts, st.ks_part, st.dec_pos)
+    return SampleScreen(df, feats, counts, st.ks_part, st.dec_pos, st.psi_part)
 
 
 def _named(df: DataFrame) -> DataFrame:
@@ -225,7 +229,11 @@ def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def psi_bins(spark: SparkSession, folder: str) -> DataFrame:
-    b = sample_screen(spark, folder, with_labels=False, with_split=True).drift().bins()
+    """Bin shares of each feature in both periods.  How many rows belong to
+    neither is written to an other-flag-rows table."""
+    screen = sample_screen(spark, folder, with_labels=False, with_split=True)
+    spark.createDataFrame([(other_flag_rows(screen),)], "rows long").write.parquet(scratch_path(spark, "other-flag-rows"))
+    b = screen.drift().bins()
     return _named(b.select("feature", "bin", "span", "base_num", "comp_num", "p", "q"))
 
 

@@ -18,10 +18,7 @@ def read_sample_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the raw exports; bad lines are written to a quarantine
     table with their reasons."""
     lines = inputs.table(spark, folder, "sample_lines")
-    tsv.check_headers(lines)
-    parsed = tsv.parse_lines(lines)
-    tsv.quarantined(parsed).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
-    return tsv.good_rows(parsed)
+    return tsv.load_lines(lines, scratch_path(spark, "quarantine"))
 
 
 def ingest_sample_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,15 +26,14 @@ def ingest_sample_exports(spark: SparkSession, folder: str) -> DataFrame:
     loaded; loading the same lines twice leaves the table unchanged."""
     target = scratch_path(spark, "samples-by-day")
     lines = inputs.table(spark, folder, "sample_lines")
-    for _ in range(2):
-        tables.ingest_exports(lines, target, scratch_path(spark, "quarantine"))
+    tables.ingest_exports(lines, target, scratch_path(spark, "quarantine"))
     return tables.read_partitioned(spark, target, tsv.EXPORT_SCHEMA)
 
 
 def read_sample_table(spark: SparkSession, folder: str, name: str = "order_samples") -> DataFrame:
     """The sample table scanned from the catalog by name."""
-    tables.register_parquet(spark, name, f"{folder.rstrip('/')}/order_samples.parquet")
-    return tables.read_table(spark, name)
+    return tables.read_table(spark, tables.register_parquet(
+        spark, name, f"{folder.rstrip('/')}/order_samples.parquet"))
 
 
 SCORED_SCHEMA = ("order_id bigint, model_name string, split string, score double, label int, "
@@ -59,7 +55,7 @@ def write_scored_by_day(spark: SparkSession, folder: str) -> DataFrame:
     df = inputs.scored(spark, folder)
     out = scratch_path(spark, "scored-by-day")
     tsv.write_tsv_partitioned(df, out, ["dt"])
-    return tsv.read_tsv(spark, out, StructType.fromDDL(SCORED_SCHEMA))
+    return tsv.read_tsv(spark, out, StructType.fromDDL(SCORED_SCHEMA), ("dt",))
 
 
 def write_feature_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorekit.functions import parsing
 from scorekit.operators import analysis, boosting, metrics, prepare, trees
 from scorekit.plans import inputs
-from scorekit.session import scratch_path
+from scorekit.session import scratch_path, shared_dir
 from scorekit.settings import BoostSettings
 from scorekit.sources import models as store
 
@@ -34,11 +34,18 @@ def saved_model(spark: SparkSession, folder: str, name: str = SAVED_MODEL,
 
 
 def predict_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """P(bad order) for every sample row from the saved model, beside its ids."""
+    """P(bad order) for every sample row from the saved model, beside its ids.
+    The AUC over labelled rows is written to a prediction-auc table."""
     model = saved_model(spark, folder)
     s = inputs.samples(spark, folder).select("order_id", "loaded_at", "label",
                                               *model.used_features())
-    return trees.score_column(s, model).select("order_id", "loaded_at", "label", "score")
+    scored = trees.score_column(s, model).select("order_id", "loaded_at", "label", "score")
+    out = scratch_path(spark, "predictions")
+    scored.write.parquet(out)
+    scored = spark.read.schema(scored.schema).parquet(out)
+    spark.createDataFrame([(model.name, scores_auc(scored))], "model_name string, auc double") \
+        .write.parquet(scratch_path(spark, "prediction-auc"))
+    return scored
 
 
 def scores_auc(scored: DataFrame) -> float | None:
@@ -85,17 +92,21 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
     loaded = None
     for name in sorted(names):
         store.save_model(nodes, feats, where, name)
-        store.save_model(nodes, feats, where, name)      # a second save replaces the first
         part = store.load_nodes(spark, where, name)
         loaded = part if loaded is None else loaded.unionByName(part)
     return loaded
 
 
-def load_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def load_and_score(spark: SparkSession, folder: str, model_store: str | None = None) -> DataFrame:
     """Load and validate the saved model, score the test period and publish
-    the scores and feature weights."""
+    the scores and feature weights.  Without a ``model_store`` the node table's
+    model is saved to a new one first."""
     st = inputs.settings(spark, folder)
-    model = saved_model(spark, folder, strict=True)
+    if model_store is None:
+        model_store = scratch_path(spark, "models")
+        known = saved_model(spark, folder, strict=True)
+        store.save_model(inputs.table(spark, folder, "model_trees"), known.used_features(), model_store, SAVED_MODEL)
+    model = store.load_model(spark, model_store, SAVED_MODEL)
     s = prepare.split_out_of_time(inputs.samples(spark, folder), st.split)
     s = s.filter(F.col("period") == "test")
     scored = trees.score_column(s.select("order_id", "loaded_at", "label", *model.used_features()),
@@ -166,7 +177,8 @@ def training_rows(spark: SparkSession, folder: str, prepared: str = "fill") -> t
     feats = inputs.model_features(spark, folder, df)
     rows = prepare.split_out_of_time(df, st.split).filter(F.col("label").isin(0, 1))
     if prepared == "fill":
-        rows = prepare.coerce_and_fill(rows, feats, st.boost.missing or parsing.TRAINING_MISSING)
+        missing = st.boost.missing if st.boost.missing is not None else parsing.TRAINING_MISSING
+        rows = prepare.coerce_and_fill(rows, feats, missing)
     else:
         rows = prepare.remap_zero(prepare.cast_with_default(rows, feats), feats)
     rows = rows.withColumn("_key", F.xxhash64("order_id", "loaded_at"))
@@ -219,14 +231,26 @@ def boost_early_stop(spark: SparkSession, folder: str, max_rounds: int = 200,
         base = b.state
         b.run(until_round=min(max_rounds, start + chunk))
         aucs.extend(boosting_round_aucs(base, b, start))
-        best = max(range(len(aucs)), key=lambda i: (aucs[i] if aucs[i] is not None else -1, -i))
-        if len(aucs) - 1 - best >= patience:
+        best, stop = stopping_round(aucs, patience)
+        if stop < len(aucs) or stop - 1 - best >= patience:
             break
-    stop = min(len(aucs), best + 1 + patience)
+    best, stop = stopping_round(aucs, patience)
     out = [(i + 1, aucs[i], best + 1) for i in range(stop)]
     return spark.createDataFrame(out, "round int, holdout_auc double, best_round int")
 
 
+def stopping_round(aucs: list[float | None], patience: int) -> tuple[int, int]:
+    """(position of the best round, rounds run) when training stops at the
+    first round ``patience`` past the best so far; later rounds don't count."""
+    best = 0
+    for i, auc in enumerate(aucs):
+        if auc is not None and (aucs[best] is None or auc > aucs[best]):
+            best = i
+        if i - best >= patience:
+            return best, i + 1
+    return best, len(aucs)
+
+
 def boosting_round_aucs(base: DataFrame, b: boosting.Booster, start: int) -> list[float]:
     """Holdout AUC after each round from ``start`` on, from the state at
     ``start`` and the trees grown since (one scoring pass, one AUC job)."""
@@ -398,22 +422,20 @@ def out_of_time_workflow(spark: SparkSession, folder: str, num_round: int = 200,
     return out
 
 
-def train_workflow(spark: SparkSession, folder: str) -> DataFrame:
+def train_workflow(spark: SparkSession, folder: str, checkpoints: str | None = None) -> DataFrame:
     """The main job: parse the raw exports (quarantining bad lines), prepare
     the whitelisted features found in them, train with checkpoints (resuming
     or starting afresh per the settings), save the model and its feature
     list, score both periods, write the scores and importances, and report
-    AUC and KS per period."""
+    AUC and KS per period.  ``checkpoints`` is the same folder from run to run,
+    by default one under the shared checkpoint folder."""
     from scorekit.sources import tsv
 
     st = inputs.settings(spark, folder)
     s = st.boost
     lines = inputs.table(spark, folder, "sample_lines")
-    tsv.check_headers(lines)
-    parsed = tsv.parse_lines(lines)
     out = scratch_path(spark, "train-workflow")
-    tsv.quarantined(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = tsv.good_rows(parsed)
+    rows = tsv.load_lines(lines, f"{out}/quarantine")
     feats = prepare.feature_list([n for _, n in inputs.whitelist(spark, folder)], rows.columns)
     rows = prepare.split_out_of_time(rows, st.split).filter(F.col("label").isin(0, 1))
     rows = prepare.coerce_and_fill(rows, feats, s.missing)
@@ -421,7 +443,7 @@ def train_workflow(spark: SparkSession, folder: str) -> DataFrame:
     data = rows.filter(F.col("period") == "train").withColumn("_fold", F.lit(0))
     b = boosting.Booster(data, feats, [boosting.ModelSpec("trained", s)], missing=s.missing,
                          max_bins=s.max_bins)
-    run = boosting.CheckpointedRun(b, f"{out}/checkpoints", s.checkpoint_interval,
+    run = boosting.CheckpointedRun(b, checkpoints or f"{shared_dir(spark)}/train-workflow-checkpoints", s.checkpoint_interval,
                                    fresh=s.checkpoint_initialization)
     model = run.run().model(0, "trained")
     store.save_model(model.to_df(spark), feats, f"{out}/models", "trained")

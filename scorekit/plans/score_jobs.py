@@ -95,7 +95,7 @@ def score_feature_report(spark: SparkSession, folder: str) -> DataFrame:
     hist = _score_as_feature(s, GROUP, {"good": F.col("label") == 0, "bad": F.col("label") == 1})
     groups = s.select(*GROUP).distinct()
     an = analysis.FeatureAnalysis(hist, groups, GROUP, 10, 3)
-    kv = an.ks_iv()
+    kv = groups.join(an.ks_iv(), GROUP, "left")      # a group with one score has no bins
     return kv.select(*GROUP, "bins", F.round("ks", 3).alias("ks"), F.round("iv", 3).alias("iv"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,10 +11,14 @@ from pyspark.sql.types import StructType
 from scorekit.sources import tsv
 
 
-def register_parquet(spark: SparkSession, name: str, path: str) -> None:
-    """Expose a Parquet folder as a catalog table (no data is copied)."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
+def register_parquet(spark: SparkSession, name: str, path: str) -> str:
+    """Expose a Parquet folder as a catalog table (no data is copied) and
+    return the table's name: ``name`` with a mark of the path, so that folders
+    registered under one name stay apart."""
+    full = f"{name}_{hashlib.md5(path.encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(full):
+        spark.catalog.createTable(full, path=path, source="parquet")
+    return full
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -36,10 +42,7 @@ def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
 def ingest_exports(lines: DataFrame, target: str, quarantine: str) -> None:
     """Parse export lines and write good rows into a dt-partitioned Parquet
     table, replacing only the days present in this load."""
-    tsv.check_headers(lines)
-    parsed = tsv.parse_lines(lines)
-    tsv.quarantined(parsed).write.mode("overwrite").parquet(quarantine)
-    good = tsv.good_rows(parsed).drop("path", "line_no")
+    good = tsv.load_lines(lines, quarantine).drop("path", "line_no")
     (good.repartition("dt", tsv.spread(good)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(target))
 

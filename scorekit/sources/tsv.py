@@ -15,6 +15,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructField, StructType)
 
 from scorekit.functions import parsing
+from scorekit.session import scratch_path
 
 # The columns of a sample export, in header order, with their types.
 EXPORT_COLUMNS = [
@@ -73,7 +74,7 @@ def check_headers(lines: DataFrame, header: str = EXPORT_HEADER) -> None:
     """Fail if any file's first non-empty line is not the header."""
     firsts = (clean_lines(lines).filter(F.col("_clean") != "")
               .groupBy("path").agg(F.min_by("_clean", "line_no").alias("first")))
-    bad = firsts.filter(F.col("first") != header).select("path").limit(5).collect()
+    bad = firsts.filter(F.col("first") != header).select("path").orderBy("path").collect()
     if bad:
         raise BadHeaderError("files without the export header: " +
                              ", ".join(r["path"] for r in bad))
@@ -115,30 +116,65 @@ def quarantined(parsed: DataFrame) -> DataFrame:
         "path", "line_no", "line", F.array_join("_reasons", "; ").alias("reason"))
 
 
+def load_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Check the headers, parse every line once into a stored table, write the
+    bad lines with their reasons to ``quarantine`` and return the good rows."""
+    check_headers(lines)
+    spark = lines.sparkSession
+    parsed = parse_lines(lines)
+    path = scratch_path(spark, "parsed-lines")
+    parsed.write.parquet(path)
+    parsed = spark.read.schema(parsed.schema).parquet(path)
+    quarantined(parsed).write.mode("overwrite").parquet(quarantine)
+    return good_rows(parsed)
+
+
 # -- writing -----------------------------------------------------------------
 
 def _writer(df: DataFrame):
     return (df.write.option("sep", "\t").option("header", True)
-            .option("nullValue", NULL_VALUE).option("emptyValue", '""')
+            .option("nullValue", NULL_VALUE).option("emptyValue", '""').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd"))
 
 
+def _one_line(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Text columns with backslashes doubled and line breaks as \\n and \\r, so
+    that a row is one line and no text looks like the null token."""
+    return df.withColumns({
+        f.name: F.replace(F.replace(F.replace(f.name, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+        for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in keep})
+
+
+def _as_written(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Undo ``_one_line``: what doubled backslashes separate holds no others
+    than those of line breaks."""
+    def text(name):
+        parts = F.transform(F.split(name, r"\\\\", -1), lambda x: F.replace(
+            F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+        return F.array_join(parts, "\\")
+    return df.withColumns({f.name: text(f.name) for f in df.schema.fields
+                           if isinstance(f.dataType, StringType) and f.name not in keep})
+
+
 def _reader(spark, schema: StructType):
     return (spark.read.schema(schema).option("sep", "\t").option("header", True)
-            .option("nullValue", NULL_VALUE).option("emptyValue", "")
+            .option("nullValue", NULL_VALUE).option("emptyValue", "").option("escape", '"')
             .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST"))
 
 
 def write_tsv(df: DataFrame, path: str, num_files: int = 200, by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``num_files`` tab-separated files, each with a
     header (optionally hash-partitioned by ``by`` first)."""
+    df = _one_line(df, [])
     out = df.repartition(num_files, *by) if by else df.repartition(num_files)
     _writer(out).mode("overwrite").csv(path)
 
 
-def spread(df: DataFrame, ways: int = 8):
-    """A deterministic salt so one hot partition value (a busy day) is
-    written by several tasks instead of one."""
+def spread(df: DataFrame, ways: int | None = None):
+    """A deterministic salt so one hot partition value (a busy day) is written
+    by up to ``ways`` tasks (by default the session's shuffle partitions)."""
+    ways = ways or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(*df.columns), F.lit(ways))
 
 
@@ -151,12 +187,13 @@ def write_tsv_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     rerun of the same batch gives the same folder.
     """
     mode = "dynamic" if replace == "partitions" else "static"
+    df = _one_line(df, partition_cols)
     out = df.repartition(*partition_cols, spread(df))
     (_writer(out).option("partitionOverwriteMode", mode).partitionBy(*partition_cols)
      .mode("overwrite").csv(path))
 
 
-def read_tsv(spark, path: str, schema: StructType) -> DataFrame:
+def read_tsv(spark, path: str, schema: StructType, partition_cols: tuple[str, ...] = ()) -> DataFrame:
     """Read a TSV folder written by this module with a declared schema
     (partition columns included in ``schema`` come from folder names)."""
-    return _reader(spark, schema).csv(path).select(*schema.fieldNames())
+    return _as_written(_reader(spark, schema).csv(path).select(*schema.fieldNames()), list(partition_cols))

@@ -117,3 +117,44 @@ def test_training_is_repeatable_and_resumable(spark, tmp_path):
 def test_folds_from_md5(spark):
     df = spark.createDataFrame([(42,)], "order_id long")
     assert df.select(model_jobs.fold_column("order_id", 666, 5)).collect()[0][0] == 2
+
+
+def test_deep_tree_equals_a_plain_one(spark):
+    """Depth 6 with missing values, against exact greedy growth in NumPy."""
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 12, (600, 3)).astype(float)
+    y = (rng.random(600) < 0.15 + 0.7 * ((x[:, 0] > 5) ^ (x[:, 1] > 3))).astype(int)
+    x[rng.random((600, 3)) < 0.1] = np.nan
+    df = spark.createDataFrame([(i, *[None if v != v else float(v) for v in r], int(t), 0) for i, (r, t) in enumerate(zip(x, y))],
+                               "_key long, a double, b double, c double, label int, _fold int").repartition(3)
+    s = BoostSettings(num_round=1, max_depth=6, eta=0.3, reg_lambda=1.0, alpha=0.0, gamma=0.0, min_child_weight=1.0, subsample=1.0,
+                      colsample_bytree=1.0, colsample_bylevel=1.0)
+    b = boosting.Booster(df, ["a", "b", "c"], [boosting.ModelSpec("m", s)], missing=None)
+    b.run()
+    tree = b.model(0).trees[0]
+
+    def grow(rows, node):
+        g, h = (0.5 - y[rows]).sum(), 0.25 * len(rows)
+        best = None
+        if node < 64:
+            for f in range(3):
+                v = x[rows, f]
+                for cut in b.cuts["abc"[f]] + [np.inf]:
+                    for missing_left in (True, False):
+                        left = np.where(np.isnan(v), missing_left, v <= cut)
+                        gl, hl = (0.5 - y[rows][left]).sum(), 0.25 * left.sum()
+                        if hl < 1 or h - hl < 1:
+                            continue
+                        gain = 0.5 * (gl ** 2 / (hl + 1) + (g - gl) ** 2 / (h - hl + 1) - g ** 2 / (h + 1))
+                        if gain > 1e-9 and (best is None or gain > best[0] + 1e-7):
+                            best = gain, left
+        if best is None:
+            assert tree[node].is_leaf and abs(tree[node].leaf_value + 0.3 * g / (h + 1)) < 1e-5
+            return
+        assert not tree[node].is_leaf and abs(tree[node].gain - best[0]) < 1e-4, (node, best[0], len(rows), tree[node])
+        own = tree[node]
+        v = x[rows, "abc".index(own.feature)]
+        left = np.where(np.isnan(v), own.missing_left, v <= own.threshold)
+        grow(rows[left], 2 * node)
+        grow(rows[~left], 2 * node + 1)
+    grow(np.arange(600), 1)
