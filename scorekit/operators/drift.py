@@ -114,3 +114,26 @@ class DriftAnalysis:
             F.when(F.abs(psi) == INF, psi).otherwise(F.round(psi, d)).alias("psi"),
             F.round(_div(F.col("base_hits"), F.col("base_rows")), d).alias("sample1_hit_ratio"),
             F.round(_div(F.col("comp_hits"), F.col("comp_rows")), d).alias("sample2_hit_ratio"))
+
+    def psi_by(self, hist: DataFrame, by: str) -> DataFrame:
+        """``keys, by, rows, hit_ratio, psi`` (unrounded): each value of ``by``
+        compared with the whole base.  ``hist`` holds ``keys + [by, value,
+        state, n]``; psi is null without hits."""
+        keys = self.keys
+        hit = F.col("state") == parsing.NUMERIC
+        hist = hist.filter(F.col("state") != parsing.INVALID)
+        total = hist.groupBy(*keys, by).agg(F.sum("n").cast("long").alias("rows"),
+                                            F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias("hits"))
+        cuts = materialize_small(self.cuts())
+        ncuts = F.size("cuts")
+        above = (ncuts == 1) & (F.col("value") > F.element_at("cuts", 1))
+        counts = (hist.filter(hit).join(cuts, keys)
+                  .withColumn("bin", F.when(~above, F.least(binning.right_closed_bin(F.col("value"), F.col("cuts")), ncuts)))
+                  .groupBy(*keys, by, "bin").agg(F.sum("n").alias("n")))
+        base = self.bins().filter(F.col("base_num") > 0).select(*keys, "bin", "p")
+        q = F.coalesce(F.col("n"), F.lit(0)) / F.col("hits")
+        term = F.when(F.col("hits") > 0, F.when(F.col("n").isNull(), F.lit(INF)).otherwise(
+            (F.col("p") - q) * F.log(F.col("p") / q)))
+        return (total.join(base, keys).join(counts, [*keys, by, "bin"], "left")
+                .groupBy(*keys, by, "rows", "hits").agg(F.sum(term).alias("psi"))
+                .select(*keys, by, "rows", (F.col("hits") / F.col("rows")).alias("hit_ratio"), "psi"))

@@ -183,3 +183,17 @@ def quantiles(df: DataFrame, keys: list[str], score: str = "score", parts: int =
     ranked = binning.ranked_hits(hist, keys, "n", n_ranges)
     pos = binning.cut_positions(ranked, keys, "n", {"q": (parts, "ceil", 1, parts - 1)})
     return pos.select(*keys, F.col("i").alias("percentile"), F.col("value").alias("quantile"))
+
+
+def calibration(hist: DataFrame, cuts: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean score and bad rate of each left-closed bucket: ``keys, seq,
+    order_num, mean_score, bad_rate``."""
+    b = (ranking.null_safe_join(hist, cuts, keys)
+         .withColumn("_bucket", binning.left_closed_bucket(F.col("value"), F.col("cuts")))
+         .groupBy(*keys, "_bucket")
+         .agg(F.sum("n").cast("long").alias("order_num"), F.sum("bad").alias("_bad"),
+              F.sum(F.col("value") * F.col("n")).alias("_total")))
+    w = Window.partitionBy(*keys).orderBy("_bucket")        # at most one row per bucket
+    return b.select(*keys, F.row_number().over(w).alias("seq"), "order_num",
+                    (F.col("_total") / F.col("order_num")).alias("mean_score"),
+                    (F.col("_bad") / F.col("order_num")).alias("bad_rate"))

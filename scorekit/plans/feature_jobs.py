@@ -307,3 +307,13 @@ def approx_feature_quartiles(spark: SparkSession, folder: str, rank_error: float
     out = scr.kept.join(q, "feature", "left")
     return _named(out.select("feature", *[F.when(enough, F.col("q")[i]).alias(name)
                                           for i, name in enumerate(("seg_25", "med", "seg_75"))]))
+
+
+def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """PSI of each kept feature per order day against the whole base period,
+    to see when a feature started drifting."""
+    screen = sample_screen(spark, folder, with_labels=False, with_split=True)
+    names = [r["feature"] for r in screen.kept.collect()]
+    days = inputs.samples(spark, folder).filter(F.col("sample_split").isin(0, 1) & F.col("dt").isNotNull())
+    hist = cut_lineage(histogram.cell_histogram(days, names, {"n": F.lit(True)}, by={"dt": F.col("dt")}))
+    return _named(screen.drift().psi_by(hist, "dt")).select("feature_name", "dt", "rows", "hit_ratio", "psi")

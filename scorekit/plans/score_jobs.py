@@ -117,3 +117,30 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     psi = score_psi(spark, folder).select("model_name", "psi")
     return (auc.join(ks, GROUP, "left").join(cm, GROUP, "left").join(psi, "model_name", "left")
             .select(*GROUP, "rows", "bad_rate", "auc", "ks", "pos_precision", "pos_recall", "psi"))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed bad rate against mean score per score decile, to check that
+    scores read as probabilities."""
+    hist = cut_lineage(metrics.score_histogram(metrics.labelled(inputs.scored(spark, folder)), GROUP))
+    return metrics.calibration(hist, metrics.exact_bucket_cuts(hist, GROUP, 10), GROUP)
+
+
+def compare_models(spark: SparkSession, folder: str, a: str = "risk_gbt_a", b: str = "risk_gbt_b") -> DataFrame:
+    """Both models on just the orders that both scored: their AUCs, and how
+    often each is right where only it flags the order."""
+    s = inputs.scored(spark, folder).filter(F.col("score").isNotNull() & ~F.isnan("score"))
+    once = s.dropDuplicates(["model_name", "order_id"])
+    first = once.filter((F.col("model_name") == a) & F.col("label").isin(0, 1)).select(
+        "order_id", "split", "label", F.col("score").alias("a"))
+    both = cut_lineage(first.join(once.filter(F.col("model_name") == b).select(
+        "order_id", F.col("score").alias("b")), "order_id"))
+    only = {"a": (F.col("a") > 0.5) & (F.col("b") <= 0.5), "b": (F.col("b") > 0.5) & (F.col("a") <= 0.5)}
+    out = both.groupBy("split").agg(
+        F.count("*").alias("orders"),
+        *[x for m, c in only.items() for x in (F.count(F.when(c, 1)).alias(f"flagged_{m}_only"),
+                                               F.avg(F.when(c, F.col("label"))).alias(f"bad_rate_{m}_only"))])
+    for m in only:
+        out = out.join(metrics.roc_auc(both, ["split"], m).select("split", F.col("auc").alias(f"auc_{m}")), "split", "left")
+    return out.select("split", "orders", "auc_a", "auc_b", "flagged_a_only", "bad_rate_a_only",
+                      "flagged_b_only", "bad_rate_b_only")

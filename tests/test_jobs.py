@@ -99,3 +99,34 @@ def test_scoring_reads_the_model_store(spark, sf001, tmp_path):
     with pytest.raises(AnalysisException):
         model_jobs.load_and_score(spark, sf001, str(tmp_path / "empty"))
     assert model_jobs.load_and_score(spark, sf001).count() > 0
+
+
+def test_calibration_and_model_comparison(spark, sf001):
+    scored = spark.read.parquet(f"{sf001}/scored_orders.parquet").toPandas()
+    usable = scored[scored.score.notna() & scored.label.isin([0, 1])]
+    got = score_jobs.score_calibration(spark, sf001).toPandas()
+    for (model, split), own in usable.groupby(["model_name", "split"]):
+        part = got[(got.model_name == model) & (got.split == split)].sort_values("seq")
+        assert part.order_num.sum() == len(own) and part.mean_score.is_monotonic_increasing
+        assert abs((part.order_num * part.mean_score).sum() - own.score.sum()) < 1e-6
+        assert abs((part.order_num * part.bad_rate).sum() - own.label.sum()) < 1e-6
+    once = scored[scored.score.notna()].drop_duplicates(["model_name", "order_id"])
+    both = once[(once.model_name == "risk_gbt_a") & once.label.isin([0, 1])].merge(once[once.model_name == "risk_gbt_b"], on="order_id", suffixes=("", "_b"))
+    for r in score_jobs.compare_models(spark, sf001).collect():
+        own = both[both.split == r["split"]]
+        only = own[(own.score > .5) & (own.score_b <= .5)]
+        assert (r["orders"], r["flagged_a_only"]) == (len(own), len(only))
+        assert r["bad_rate_a_only"] is None if only.empty else abs(r["bad_rate_a_only"] - only.label.mean()) < 1e-9
+
+
+def test_drift_by_day(spark):
+    from math import log
+
+    from scorekit.operators import drift
+    base = [("f", float(v), "numeric", 1, 0) for v in (1, 2, 3, 4)]
+    da = drift.DriftAnalysis(spark.createDataFrame(base, "feature string, value double, state string, base long, comp long"), ["feature"], 2)
+    days = [("f", 1, 1.0, "numeric", 3), ("f", 1, 9.0, "numeric", 1), ("f", 1, None, "missing", 4), ("f", 2, 4.0, "numeric", 2), ("f", 3, None, "missing", 1)]
+    got = {r["day"]: r for r in da.psi_by(spark.createDataFrame(days, "feature string, day int, value double, state string, n long"), "day").collect()}
+    assert (got[1]["rows"], got[1]["hit_ratio"]) == (8, 0.5)
+    assert abs(got[1]["psi"] - (-.25 * log(.5 / .75) + .25 * log(.5 / .25))) < 1e-12
+    assert got[2]["psi"] == float("inf") and got[3]["psi"] is None
