@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,12 @@ MIN_OVERLAP = 0.7       # of an item's words, in order
 MIN_ANSWER = 0.5        # of its answer's words, in order
 CHUNK_WORDS = 1 << 17
 _WORD = re.compile(r"\w+")
+_TO_SPACE = {i: " " for i in range(128) if not _WORD.match(chr(i))}     # the fast way for ASCII texts
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    text = text.lower()
+    return text.translate(_TO_SPACE).split() if text.isascii() else _WORD.findall(text)
 
 
 def answer_length(text: str) -> int:
@@ -58,6 +61,30 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - left.bit_count()
 
 
+def _summed(rows: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``rows[at]`` over groups, which start at the positions ``first``.
+
+    Adds the n-th members of all groups at a time; groups of more than 16 are
+    added up in parts.  With wide rows that takes a tenth of the time of
+    ``np.add.reduceat``."""
+    size = np.diff(first, append=len(at))
+    longest = size.max(initial=0)
+    if longest > 16:
+        parts = -(-size // 16)
+        own = np.cumsum(parts) - parts      # first part of each group
+        start = np.repeat(first - 16 * own, parts) + 16 * np.arange(parts.sum())
+        return _summed(_summed(rows, at, start), np.arange(len(start)), own)
+    order = np.argsort(-size, kind="stable")
+    begin = first[order]
+    total = rows[at[begin]]
+    for n in range(1, longest):
+        more = np.count_nonzero(size > n)
+        total[:more] += rows[at[begin[:more] + n]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
 def _laid_out(texts: list[str], vocabulary: dict[str, int]):
     """Word ids (0: not in the benchmark) of many texts in one array, each
     starting a new block after an empty one; yields (ids, first block of each
@@ -65,7 +92,8 @@ def _laid_out(texts: list[str], vocabulary: dict[str, int]):
     """
     parts, starts, owners, n = [], [], [], 0
     for i, text in enumerate(texts):
-        ids = np.array([vocabulary.get(w, 0) for w in words_of(text)], np.int32)
+        words = words_of(text)
+        ids = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words))
         parts.append(np.concatenate([ids, np.zeros(BLOCK + -len(ids) % BLOCK, np.int32)]))
         starts.append(n // BLOCK)
         owners.append(i)
@@ -119,7 +147,7 @@ class LeakSearch:
             block, n = at // BLOCK, len(ids) // BLOCK
             first = np.flatnonzero(np.diff(block, prepend=-1))
             place = np.zeros((n + 1, self.directions.shape[1]), np.float32)
-            place[block[first]] = np.add.reduceat(self.directions[ids[at]], first, axis=0)
+            place[block[first]] = _summed(self.directions, ids[at], first)
             size = np.bincount(block, self.weight[ids[at]] ** 2, n + 1)
             count = np.bincount(block, minlength=n + 1)
             passages = np.flatnonzero(count[:-1] + count[1:] >= 2)
@@ -182,12 +210,12 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
                 continue
             passage, terms = at // (2 * BLOCK), ids[at]
             first = np.flatnonzero(np.diff(passage, prepend=-1))
-            y = np.add.reduceat(weighted[terms], first, axis=0)
+            y = _summed(weighted, terms, first)
             row = np.repeat(np.arange(len(first)), np.diff(first, append=len(at)))
             order = np.argsort(terms, kind="stable")
             start = np.flatnonzero(np.diff(terms[order], prepend=-1))
             met = terms[order][start]
-            yield met, np.add.reduceat(y[row[order]], start, axis=0) * weight[met, None]
+            yield met, _summed(y, row[order], start) * weight[met, None]
     z = _added(docs, sketch, (v, rank))
     scale = 10 * (found[1:] * weight[1:] ** 2).max(initial=1) / max((own ** 2).sum(1).mean() if len(own) else 1, 1e-9)
     z += scale * (own.T @ (own @ test))

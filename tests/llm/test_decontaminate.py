@@ -45,3 +45,11 @@ def test_copies_and_paraphrases_are_found_and_others_left(spark):
     kept = {r["doc_id"] for r in dec.clean_documents(df, bench).collect()}
     assert kept == {d for d, _ in docs} - {d for d, _ in got}
     assert dec.benchmark_leaks(df, bench.limit(0)).count() == 0 == dec.benchmark_leaks(df.limit(0), bench).count()
+
+
+def test_group_sums_equal_plain_sums():
+    rng = np.random.default_rng(3)
+    rows, at = rng.integers(0, 9, (50, 4)).astype(np.float32), rng.integers(0, 50, 2000)
+    first = np.array([0, 1, 17, 33, 34, 1200])      # groups of 1 to over 1,000
+    want = np.add.reduceat(rows[at], first, axis=0)
+    assert (dec._summed(rows, at, first) == want).all()
