@@ -8,10 +8,9 @@ of node ``k`` are ``2k`` and ``2k + 1``, a row goes left when its value is
 score ``1 / (1 + exp(-margin))``.
 
 The node table of a model is small (trees x 2^depth rows), so it is read to
-the driver and compiled into one Spark SQL expression per tree: scoring is a
-projection that stays in whole-stage code generation, with no shuffle.
-Very large models are scored by an Arrow-batched pandas UDF over node
-arrays instead, so the expression never outgrows code generation.
+the driver and sent to the tasks as node arrays.  An Arrow-batched pandas UDF
+walks them for many rows at a time: scoring is a projection without a shuffle,
+the same for a model of any size.
 """
 
 from __future__ import annotations
@@ -33,9 +32,6 @@ NODE_SCHEMA = ("model_name string, tree int, node int, feature string, threshold
 NODE_COLUMNS = ["model_name", "tree", "node", "feature", "threshold", "missing_left",
                 "gain", "cover", "leaf_value"]
 
-# Above this many nodes a model is scored with node arrays, not an expression.
-EXPRESSION_NODE_LIMIT = 300
-
 
 class BrokenModelError(ValueError):
     pass
@@ -100,9 +96,6 @@ class TreeModel:
                     seen.append(nd.feature)
         return seen
 
-    def n_nodes(self) -> int:
-        return sum(len(t) for t in self.trees)
-
     def validate(self, strict: bool = True) -> None:
         """Every split node has both children (and, when ``strict``, a feature
         and a threshold); every node other than the root hangs under a split."""
@@ -153,38 +146,6 @@ def value_columns(df: DataFrame, features: list[str], missing: float | None = No
     return df.selectExpr("*", *exprs), cols
 
 
-def sql_double(x: float) -> str:
-    x = float(x)
-    if x != x:
-        return "CAST('NaN' AS DOUBLE)"
-    if x in (float("inf"), float("-inf")):
-        return f"CAST('{'' if x > 0 else '-'}Infinity' AS DOUBLE)"
-    return f"CAST({x!r} AS DOUBLE)"
-
-
-def _walk_sql(tree: dict[int, Node], cols: dict[str, str], k: int, leaf_index: bool) -> str:
-    nd = tree.get(k)
-    if nd is None:
-        raise BrokenModelError(f"missing node {k}")
-    if nd.is_leaf:
-        return str(k) if leaf_index else sql_double(nd.leaf_value)
-    ml = "true" if nd.missing_left else "false"
-    if nd.feature is None:                 # no feature: the value is missing
-        go_left = ml
-    elif nd.threshold is None:             # no threshold: only missing values can go left
-        go_left = f"({cols[nd.feature]} IS NULL AND {ml})"
-    else:
-        v = cols[nd.feature]
-        go_left = f"({v} IS NULL AND {ml}) OR ({v} <= {sql_double(nd.threshold)})"
-    return (f"CASE WHEN {go_left} THEN {_walk_sql(tree, cols, 2 * k, leaf_index)} "
-            f"ELSE {_walk_sql(tree, cols, 2 * k + 1, leaf_index)} END")
-
-
-def tree_sql(tree: dict[int, Node], cols: dict[str, str], leaf_index: bool = False) -> str:
-    """SQL of one tree: its leaf value (or leaf node number)."""
-    return _walk_sql(tree, cols, 1, leaf_index)
-
-
 def _arrays(model: TreeModel, features: list[str]):
     """Node arrays indexed [tree, node]: feature index, threshold, missing_left,
     is_leaf, leaf value."""
@@ -258,22 +219,14 @@ def tree_outputs(df: DataFrame, model: TreeModel, features: list[str] | None = N
     """Add an array with, per tree in order, the reached leaf's value
     (``kind='value'``) or node number (``kind='node'``).
 
-    Small models compile to SQL expressions; larger ones (whose expression
-    would outgrow generated-code limits) walk node arrays in an Arrow-batched
-    pandas UDF.  Feature parsing stays in SQL either way.
+    Feature parsing stays in SQL.
     """
     feats = features or model.used_features()
     with_vals, cols = value_columns(df, feats, missing)
-    if model.n_nodes() <= EXPRESSION_NODE_LIMIT:
-        leaf_index = kind != "value"
-        cast = "DOUBLE" if kind == "value" else "INT"
-        items = [f"CAST({tree_sql(t, cols, leaf_index)} AS {cast})" for t in model.trees]
-        arr = f"array({', '.join(items)})" if items else f"CAST(array() AS ARRAY<{cast}>)"
-        out = with_vals.selectExpr("*", f"{arr} AS {output}")
-    else:
-        ship_package(df.sparkSession)
-        udf = _tree_output_udf(model, feats, kind)
-        out = with_vals.withColumn(output, udf(*[F.col(cols[f]) for f in feats]))
+    ship_package(df.sparkSession)
+    # a model of lone leaves has no features, and the UDF needs a column to know the row count
+    inputs = [F.col(cols[f]) for f in feats] or [F.lit(None).cast("double")]
+    out = with_vals.withColumn(output, _tree_output_udf(model, feats, kind)(*inputs))
     return out.drop(*cols.values())
 
 

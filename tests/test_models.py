@@ -65,6 +65,14 @@ def test_tree_limit_all_equals_full(spark, sf001):
     assert abs(s[-1] - full) < 1e-9 and s[1] != s[-1]
 
 
+def test_models_without_splits_or_trees(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, None)], "_key long, value double")
+    leaf = trees.TreeModel("leaf", [{1: trees.Node(1, leaf_value=0.25)}])
+    assert [r["margin"] for r in trees.margin_column(df, leaf).collect()] == [0.25, 0.25]
+    assert [r["score"] for r in trees.score_column(df, leaf.limit(0)).collect()] == [0.5, 0.5]
+    assert [r["leaf_node"] for r in trees.leaves_long(df, leaf, ["_key"]).collect()] == [1, 1]
+
+
 def test_leaves_are_leaf_nodes(spark, sf001):
     model = model_jobs.saved_model(spark, sf001, "risk_gbt_b")
     leaves = model_jobs.predict_leaf(spark, sf001).select("tree", "leaf_node").distinct().collect()
