@@ -98,21 +98,22 @@ class TreeModel:
 
     def validate(self, strict: bool = True) -> None:
         """Every split node has both children (and, when ``strict``, a feature
-        and a threshold); every node other than the root hangs under a split."""
+        and a threshold); every node other than the root hangs under a split.
+        The error names every node that breaks a rule."""
+        faults = []
         for ti, t in enumerate(self.trees):
             if 1 not in t:
-                raise BrokenModelError(f"tree {ti} has no root")
-            for k, nd in t.items():
+                faults.append(f"tree {ti} has no root")
+            for k, nd in sorted(t.items()):
+                if k != 1 and (k // 2 not in t or t[k // 2].is_leaf):
+                    faults.append(f"tree {ti} node {k} has no parent split")
                 if nd.is_leaf:
                     continue
                 if strict and (nd.feature is None or nd.threshold is None):
-                    raise BrokenModelError(f"tree {ti} node {k} is neither split nor leaf")
-                for c in (2 * k, 2 * k + 1):
-                    if c not in t:
-                        raise BrokenModelError(f"tree {ti} node {k} lacks child {c}")
-            for k in t:
-                if k != 1 and (k // 2 not in t or t[k // 2].is_leaf):
-                    raise BrokenModelError(f"tree {ti} node {k} has no parent split")
+                    faults.append(f"tree {ti} node {k} is neither split nor leaf")
+                faults += [f"tree {ti} node {k} lacks child {c}" for c in (2 * k, 2 * k + 1) if c not in t]
+        if faults:
+            raise BrokenModelError("; ".join(faults))
 
     def rows(self) -> list[tuple]:
         out = []

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scorekit.operators import boosting, trees
@@ -104,6 +105,16 @@ def test_broken_model_is_rejected(spark):
         pass
 
 
+def test_every_broken_node_is_named():
+    split = {"feature": "f", "threshold": 1.0, "missing_left": True}
+    model = trees.TreeModel("broken", [
+        {1: trees.Node(1, **split), 2: trees.Node(2, leaf_value=0.1)},
+        {2: trees.Node(2, leaf_value=0.1)}])
+    with pytest.raises(trees.BrokenModelError) as error:
+        model.validate()
+    assert str(error.value) == "tree 0 node 1 lacks child 3; tree 1 has no root; tree 1 node 2 has no parent split"
+
+
 def test_training_is_repeatable_and_resumable(spark, tmp_path):
     rng = np.random.default_rng(3)
     x = rng.normal(size=400)
