@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import punctuation
 
 import numpy as np
 
@@ -19,18 +20,33 @@ class WordEncoder(dict):
 
     The tokenizers this serves drop white space and never join text across it,
     so a text's ids are those of its words in order.  The memory is cleared
-    when it holds ``REMEMBERED_WORDS`` words.
+    before new words when it holds ``REMEMBERED_WORDS``.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: str) -> bytes:
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words in one call.  Only runs of letters take part: each
+        gives one id that ends a word, which tells them apart again."""
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        bare = {w.rstrip(punctuation).lower() for w in words}
+        new = [w for w in bare if w not in self and w.isalpha() and max(w) < "İ"]
+        ids = np.array(self._tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+        if len(ends) == len(new):       # a vocabulary without such ids learns word by word
+            data = ids.tobytes()
+            self.update(zip(new, [data[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(punctuation)
+        if len(bare) < len(word) and bare[-1:].isalpha() and "<" not in word:
+            ids = self[bare] + self[word[len(bare):]]
         elif "<" not in word and max(word, default="") < "İ" and word != word.lower():
             ids = self[word.lower()]        # below that letter, lower case is one letter for one
         else:
@@ -39,7 +55,10 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        words = text.replace("\n", " ").split(" ")
+        if unknown := {w for w in words if w not in self}:
+            self._learn(unknown)
+        return b"".join(map(self.__getitem__, words))
 
 
 def tokenizer_definition(path: str | None = None) -> str:

@@ -21,7 +21,9 @@ def ids_of(text):
 
 def test_encoder_equals_the_tokenizer():
     encoder = WordEncoder(tokenizer_definition())
-    for text in TEXTS:
+    # made up: words met with and without capitals and punctuation of several kinds
+    mixed = ["Abc%%% abc.,; ABC' abc's. abc''t ab1%% %%% a%b% 's 're, =\u0338 a=\u0338", "a<|endoftext|>. ªº µm Å ŉ ß, ſt", ",abc abc"]
+    for text in [*TEXTS, *mixed, *mixed]:
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() + [0] == ids_of(text)
 
 
