@@ -20,6 +20,7 @@ MIN_COSINE = 0.95
 NEAREST = 8             # pivots that describe a vector
 SHARED = 3              # pivots that a candidate pair has in common
 MAX_PIVOTS = 4096       # bounds the sample that the index is fitted on
+PIVOT_COSINE = 0.8      # pivots closer than this say the same
 LIST_CELL = 2048        # vectors of a pivot's list that meet as one block
 
 
@@ -39,9 +40,23 @@ def unit_vectors(column) -> tuple[np.ndarray, np.ndarray]:
     return np.array(good, int), rows
 
 
+def spread_out(units: np.ndarray) -> np.ndarray:
+    """``units`` without those near another one that stays; those in the midst
+    of most others stay first.  Otherwise the members of a dense group would
+    each have other nearest pivots, all of them from within the group."""
+    single = units.astype(np.float32)
+    near = single @ single.T >= PIVOT_COSINE
+    covered, stay = np.zeros(len(units), bool), []
+    for i in np.argsort(-near.sum(1), kind="stable"):
+        if not covered[i]:
+            stay.append(i)
+            covered |= near[i]
+    return units[np.sort(stay)]
+
+
 def choose_pivots(vectors: DataFrame, n: int) -> dict[int, np.ndarray]:
     """Reference vectors by dimension: a sample by a hash of the vector, about
-    one for 16 vectors and at most ``MAX_PIVOTS``."""
+    one for 16 vectors and at most ``MAX_PIVOTS``, without those near another."""
     wanted = min(MAX_PIVOTS, max(64, n // 16))
     share = min(1.0, wanted / max(n, 1))
     drawn = vectors.filter(F.pmod(F.xxhash64("embedding", F.lit(5)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
@@ -49,7 +64,7 @@ def choose_pivots(vectors: DataFrame, n: int) -> dict[int, np.ndarray]:
     out: dict[int, list] = {}
     for v in rows:
         out.setdefault(len(v), []).append(v)
-    return {d: np.array(v) for d, v in out.items()}
+    return {d: spread_out(np.array(v)) for d, v in out.items()}
 
 
 def _describe(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -111,17 +126,13 @@ def similar_classes(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
             a = slice(k, min(k + 512, len(cell) if same else first_b))
             # candidates: enough shared pivots, none of them below this list's
             found = (has[a] @ has[first_b:].T >= SHARED) & (lower[a] @ lower[first_b:].T == 0)
-            i, j = np.nonzero(found)
-            i, j = i + k, j + first_b
+            near = found & (unit[a] @ unit[first_b:].T >= min_cosine)
             if same:
-                i, j = i[i < j], j[i < j]
-            for at in range(0, len(i), 1 << 16):
-                x, y = i[at:at + (1 << 16)], j[at:at + (1 << 16)]
-                near = np.einsum("nd,nd->n", unit[x], unit[y]) >= min_cosine
-                x, y = x[near], y[near]
-                np.add.at(links, x, copies[y])
-                np.add.at(links, y, copies[x])
-                labels = star_links(x, y, labels)
+                near = np.triu(near, k + 1)
+            links[a] += near @ copies[first_b:]
+            links[first_b:] += copies[a] @ near
+            x, y = np.nonzero(near)
+            labels = star_links(x + k, y + first_b, labels)
         linked = links > 0
         key = cell["key"].to_numpy()
         return pd.DataFrame({"a": key[linked], "b": key[labels[linked]], "links": links[linked]})

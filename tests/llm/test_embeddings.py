@@ -38,3 +38,16 @@ def test_links_and_components_match_all_pairs(spark, monkeypatch, cell):
     assert np.mean([got[i]["component_id"] == c for i, (_, c) in want.items()]) > 0.98
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
     assert embeddings.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_links_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(4)
+    centre, others = rng.normal(size=64), rng.normal(size=(6000, 64))
+    group = centre + rng.normal(size=(4000, 64)) * rng.choice([0.05, 0.15, 0.22], size=(4000, 1))
+    vectors = np.vstack([others, group])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = np.array([r["n_links"] for r in embeddings.near_duplicate_vectors(df).orderBy("vec_id").collect()])
+    assert (got <= want).all()
+    assert got.sum() >= 0.95 * want.sum()
