@@ -18,8 +18,8 @@ from scorekit.llm.components import connected_components, star_links
 
 MIN_COSINE = 0.95
 NEAREST = 8             # pivots that describe a vector
-SHARED = 3              # pivots that a candidate pair has in common
-MAX_PIVOTS = 4096       # bounds the sample that the index is fitted on
+SHARED = 3              # pivots that a candidate pair has in common, or all if there are fewer
+MAX_PIVOTS = 4096       # bounds the sample that the index of each vector length is fitted on
 PIVOT_COSINE = 0.8      # pivots closer than this say the same
 LIST_CELL = 2048        # vectors of a pivot's list that meet as one block
 
@@ -54,13 +54,15 @@ def spread_out(units: np.ndarray) -> np.ndarray:
     return units[np.sort(stay)]
 
 
-def choose_pivots(vectors: DataFrame, n: int) -> dict[int, np.ndarray]:
-    """Reference vectors by dimension: a sample by a hash of the vector, about
-    one for 16 vectors and at most ``MAX_PIVOTS``, without those near another."""
-    wanted = min(MAX_PIVOTS, max(64, n // 16))
-    share = min(1.0, wanted / max(n, 1))
-    drawn = vectors.filter(F.pmod(F.xxhash64("embedding", F.lit(5)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
-    _, rows = unit_vectors(r[0] for r in drawn.orderBy(F.xxhash64("embedding")).limit(MAX_PIVOTS).select("embedding").collect())
+def choose_pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Reference vectors by dimension: samples by a hash of the vector, about
+    one for 16 vectors of a dimension, at least 64 or all and at most
+    ``MAX_PIVOTS``, without those near another."""
+    sized = vectors.select("embedding", F.size("embedding").alias("dim"))
+    wanted = F.least(F.lit(MAX_PIVOTS), F.greatest(F.lit(64), F.col("count") / 16))
+    shares = sized.groupBy("dim").count().select("dim", (wanted / F.col("count") * (1 << 30)).alias("share"))
+    drawn = sized.join(shares, "dim").filter(F.pmod(F.xxhash64("embedding", F.lit(5)), F.lit(1 << 30)) < F.col("share"))
+    _, rows = unit_vectors(r[0] for r in drawn.orderBy(F.xxhash64("embedding")).select("embedding").collect())
     out: dict[int, list] = {}
     for v in rows:
         out.setdefault(len(v), []).append(v)
@@ -84,7 +86,8 @@ def similar_classes(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     that meet pairwise, and a meeting returns one row per class, not its pairs.
     A pair that shares several pivots counts in the list of the lowest one.
     """
-    pivots = choose_pivots(classes, classes.count())
+    pivots = choose_pivots(classes)
+    enough = {d: min(SHARED, len(p)) for d, p in pivots.items()}
 
     def describe(batches):
         for b in batches:
@@ -97,7 +100,7 @@ def similar_classes(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                                     "pivots": list(order.astype(np.int32)), "unit": list(matrix)})
 
     described = stored(classes.mapInPandas(describe, "key long, copies long, dim int, pivots array<int>, unit array<double>"), "pivot-orders")
-    sizes = described.select("dim", F.explode("pivots").alias("p")).groupBy("dim", "p").count().collect()   # at most MAX_PIVOTS rows
+    sizes = described.select("dim", F.explode("pivots").alias("p")).groupBy("dim", "p").count().collect()   # a row for each pivot
     cells = {(r["dim"], r["p"]): -(-r["count"] // LIST_CELL) for r in sizes}
 
     def post(batches):
@@ -113,6 +116,7 @@ def similar_classes(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
     def meet(cell: pd.DataFrame) -> pd.DataFrame:
         pivot, same = cell["pivot"].iat[0], cell["lo"].iat[0] == cell["hi"].iat[0]
+        shared = enough[cell["dim"].iat[0]]
         cell = cell.sort_values(["side", "key"], ignore_index=True)
         order, unit = np.stack(cell["pivots"]), np.stack(cell["unit"])
         copies = cell["copies"].to_numpy()
@@ -125,7 +129,7 @@ def similar_classes(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         for k in range(0, len(cell) if same else first_b, 512):
             a = slice(k, min(k + 512, len(cell) if same else first_b))
             # candidates: enough shared pivots, none of them below this list's
-            found = (has[a] @ has[first_b:].T >= SHARED) & (lower[a] @ lower[first_b:].T == 0)
+            found = (has[a] @ has[first_b:].T >= shared) & (lower[a] @ lower[first_b:].T == 0)
             near = found & (unit[a] @ unit[first_b:].T >= min_cosine)
             if same:
                 near = np.triu(near, k + 1)

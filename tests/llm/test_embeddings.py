@@ -51,3 +51,12 @@ def test_links_within_a_large_group_of_near_copies(spark):
     got = np.array([r["n_links"] for r in embeddings.near_duplicate_vectors(df).orderBy("vec_id").collect()])
     assert (got <= want).all()
     assert got.sum() >= 0.95 * want.sum()
+
+
+def test_links_of_few_vectors_of_a_length(spark):
+    pair = [[1.0, 0.0, 0.1], [1.0, 0.1, 0.0]]
+    many = np.random.default_rng(5).normal(size=(3000, 8)).tolist()
+    for vectors in (pair, pair + many):
+        df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+        got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.near_duplicate_vectors(df).filter("vec_id < 2").collect()}
+        assert got == {0: (1, 0), 1: (1, 0)}
