@@ -25,7 +25,8 @@ from scorekit.llm.common import table, texts_of
 BLOCK = 16              # words; two neighbouring blocks make a passage
 RANK = 256
 ITEMS_AT_ONCE = 250     # items that share a latent space; more are searched in turn
-COMMON = 0.02           # words in more passages than this say nothing
+COMMON = 0.02           # words in more passages than this say little
+RAREST = 8              # words of an item's passage that count however common they are
 MIN_COSINE = 0.3
 MIN_OVERLAP = 0.7       # of an item's words, in order
 MIN_ANSWER = 0.5        # of its answer's words, in order
@@ -129,7 +130,7 @@ def _added(df: DataFrame, run, shape: tuple[int, ...]) -> np.ndarray:
 class LeakSearch:
     """A fitted latent space with the benchmark items in it."""
     vocabulary: dict[str, int]
-    weight: np.ndarray          # of each word, 0 for common ones
+    weight: np.ndarray          # of each word, 0 for common ones that no item needs
     directions: np.ndarray      # (word, rank), weights included
     item_ids: list[int]
     items: list[np.ndarray]
@@ -191,10 +192,15 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
             out[0] = passage[-1] + 1
             yield slice(None), out
     found = _added(docs, seen, (v,))
-    weight = np.log((2 + found[0]) / (1 + found))
-    weight[found > COMMON * found[0] + 20] = 0
-    weight[0] = 0
     coded = [np.array([vocabulary[w] for w in words_of(text)], np.int32) for _, text in items]
+    passages = [(i, ids[k:k + 2 * BLOCK]) for i, ids in enumerate(coded) for k in range(0, max(1, len(ids) - 2 * BLOCK + 4), 4)]
+    common = found > COMMON * found[0] + 20
+    for _, part in passages:    # copies of an item may be what makes its words common
+        words = np.unique(part)
+        common[words[np.argsort(found[words], kind="stable")[:RAREST]]] = False
+    weight = np.log((2 + found[0]) / (1 + np.minimum(found, found[0] / 2)))
+    weight[common] = 0
+    weight[0] = 0
     own = np.zeros((len(items), v))
     for row, ids in zip(own, coded):
         np.add.at(row, ids, weight[ids])
@@ -227,16 +233,9 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
     basis = np.linalg.svd(root, full_matrices=False)[0]
     directions = (basis * weight[:, None]).astype(np.float32)
 
-    queries, owner = [], []
-    for i, ids in enumerate(coded):
-        for k in range(0, max(1, len(ids) - 2 * BLOCK + 4), 4):
-            part = ids[k:k + 2 * BLOCK]
-            norm = np.sqrt((weight[part] ** 2).sum())
-            if norm > 0:
-                queries.append(directions[part].sum(0) / norm)
-                owner.append(i)
+    queries = [directions[part].sum(0) / np.sqrt((weight[part] ** 2).sum()) for _, part in passages]
     return LeakSearch(vocabulary, weight, directions, [i for i, _ in items], coded, [answer_length(t) for _, t in items],
-                      np.array(queries, np.float32).reshape(-1, directions.shape[1]), np.array(owner, int))
+                      np.array(queries, np.float32).reshape(-1, directions.shape[1]), np.array([i for i, _ in passages], int))
 
 
 def _searches(docs: DataFrame, benchmark: DataFrame):

@@ -53,3 +53,22 @@ def test_group_sums_equal_plain_sums():
     first = np.array([0, 1, 17, 33, 34, 1200])      # groups of 1 to over 1,000
     want = np.add.reduceat(rows[at], first, axis=0)
     assert (dec._summed(rows, at, first) == want).all()
+
+
+def test_an_item_in_a_third_of_all_documents_is_found(spark):
+    rnd = random.Random(4)
+    usual = [f"w{i}" for i in range(2000)]
+    def prose(n):
+        return " ".join(rnd.choice(["the", "of", "and", "is"]) if rnd.random() < 0.4 else rnd.choice(usual) for _ in range(n))
+    items = [(i, prose(rnd.randint(16, 60))) for i in range(240)]
+    docs, want = [], set()
+    for d in range(1500):
+        own = [0] * (d % 3 == 0) + [1 + d // 5 % 239] * (d % 5 == 0)
+        want |= {(d, i) for i in own}
+        docs.append((d, " ".join([prose(rnd.randint(1, 200)), *(items[i][1] + " " + prose(rnd.randint(1, 100)) for i in own)])))
+    df, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in dec.benchmark_leaks(df, bench).collect()}
+    assert got <= want
+    for often in (True, False):
+        own = {(d, i) for d, i in want if (i == 0) == often}
+        assert len(got & own) >= 0.98 * len(own)
