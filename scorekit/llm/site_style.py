@@ -33,17 +33,24 @@ CONTAINERS = set("body div section main article ul ol dl table tbody thead tfoot
 BLOCKS = CONTAINERS | set("html head p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address figcaption hr caption summary".split())
 MAIN = {"article", "main"}
 DECLARED_NOISE = set("head nav header footer aside form menu dialog select button".split())
-# words in class, id or role that declare an element to be no part of the text
+WHOLE = MAIN | {"html", "body"}     # hold the text, whatever they are called
+# names in class, id or role that declare an element to be no part of the text
 NOISE_WORDS = set("""ad ads advert adverts advertisement advertising banner promo sponsor sponsored nav navbar navigation menu
  sidebar footer header masthead breadcrumb breadcrumbs cookie cookies consent notice gdpr comment comments disqus reply replies
  respond share sharing social related recommended newsletter subscribe popup modal overlay toolbar pagination pager search
- complementary contentinfo""".split())
+ complementary contentinfo user-comments comment-list comments-area comments-section related-posts related-articles
+ social-links share-buttons cookie-banner cookie-notice cookie-consent newsletter-signup ad-banner ad-container ad-slot
+ ad-wrapper main-nav main-menu nav-bar nav-menu site-nav site-navigation site-header site-footer page-footer search-form
+ search-box""".split())
 
 
 def _declared(tag: str, attrs: str) -> tuple[str, bool]:
     """An element's name in paths, and whether markup calls it noise."""
-    words = [w for _, v in _ATTRIBUTE.findall(attrs) for w in re.findall(r"[a-z]+", v.lower())] if "=" in attrs else []
-    return ".".join([tag, *sorted(set(words))]), tag in DECLARED_NOISE or not NOISE_WORDS.isdisjoint(words)
+    values = [v.strip("\"'").lower() for _, v in _ATTRIBUTE.findall(attrs)] if "=" in attrs else []
+    words = {w for v in values for w in re.findall(r"[a-z]+", v)}
+    # whole names only: "has-sidebar" and "no-menu" are no sidebar and no menu
+    names = {n.replace("_", "-").rstrip("-0123456789") for v in values for n in v.split()}
+    return ".".join([tag, *sorted(words)]), tag in DECLARED_NOISE or tag not in WHOLE and not NOISE_WORDS.isdisjoint(names)
 
 
 def page_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], bool, str]], list[tuple[tuple[str, ...], str]]]:

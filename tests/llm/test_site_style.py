@@ -33,3 +33,10 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     assert texts[40] == "Title & one\nFirst0 lines\n2 < 3 © x\nSign up today\na\nb"
     assert texts[22] == "Text 2\nItem 2" and texts[41] == "Welcome here" and texts[42] == ""
     assert site_style.extract_pages(df.limit(0)).collect() == []
+
+
+def test_names_that_only_contain_a_noise_word():
+    page = """<html class="no-cookies"><body class="has-sidebar search"><div class="content no-menu"><article class="post comments-open comments">
+    <p>Text</p><div class='ad_slot'>Buy</div><div id=sidebar-2>Links</div></article></div></body></html>"""
+    assert main_text(page) == "Text"
+    assert main_text('<body class="page footer"><div class="content no-menu">Text</div><div class="big banner">Buy</div>') == "Text"
