@@ -4,8 +4,9 @@ Pages of one host are merged into a site style tree: every container element,
 named by its path of tags and classes, collects the layouts and the contents
 it has on the site's pages.  A branch that looks and reads the same everywhere
 has low entropy, so it belongs to the site rather than to the page.  Branches
-that markup declares as navigation, advertising and the like go as well, and
-what it declares as the article stays whole.
+that markup declares as navigation, advertising and the like go as well.  What
+it declares as the article is the main text, without the branches in it that
+the site's other articles have too.
 """
 
 from __future__ import annotations
@@ -98,22 +99,30 @@ def _key(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\x1f".join(parts).encode("utf-8", "replace")) - (1 << 63)
 
 
+def _main_depth(path: tuple[str, ...]) -> int:
+    """Containers down to the article or main element, 0 if there is none."""
+    return next((n for n, e in enumerate(path, 1) if e.split(".")[0] in MAIN), 0)
+
+
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """(host, path, kind, value): what each container shows on each page; kind
-    0 is its layout (the containers in it), kind 1 its contents."""
+    """(host, path, kind, value, article): what each container shows on each
+    page; kind 0 is its layout (the containers in it), kind 1 its contents.
+    ``article`` stands for the text of the main part that holds it, if any."""
     def run(batches):
         for b in batches:
             rows = []
             for host, page in zip(b["host"], texts_of(b["html"])):
                 blocks, opened = page_blocks(page)
+                article = _key(*[t for _, main, t in blocks if main])
                 for path in dict.fromkeys(p for p, _ in opened):
                     n = len(path)
-                    if any(e.split(".")[0] in MAIN for e in path) or path[-1].split(".")[0] == "body":
-                        continue        # an article posted many times is still an article
-                    rows.append((host, _key(*path), 0, _key(*[name for p, name in opened if p[:n] == path])))
-                    rows.append((host, _key(*path), 1, _key(*[t for p, _, t in blocks if p[:n] == path])))
-            yield pd.DataFrame(rows, columns=["host", "path", "kind", "value"])
-    return pages.filter("host is not null").select("host", "html").mapInPandas(run, "host string, path long, kind int, value long")
+                    if path[-1].split(".")[0] in WHOLE:
+                        continue
+                    own = article if _main_depth(path) else None
+                    rows.append((host, _key(*path), 0, _key(*[name for p, name in opened if p[:n] == path]), own))
+                    rows.append((host, _key(*path), 1, _key(*[t for p, _, t in blocks if p[:n] == path]), own))
+            yield pd.DataFrame(rows, columns=["host", "path", "kind", "value", "article"], dtype=object)   # keys stay exact next to nulls
+    return pages.filter("host is not null").select("host", "html").mapInPandas(run, "host string, path long, kind int, value long, article long")
 
 
 def site_noise(pages: DataFrame, importance: float = IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -122,8 +131,11 @@ def site_noise(pages: DataFrame, importance: float = IMPORTANCE, min_pages: int
     Importance is the entropy of a branch's layouts and contents over its
     pages, each from 0 (always the same) to 1 (never the same twice).  Counts
     are summed before the shuffle, so a large site costs no more than others.
+    An article posted many times is still an article, so it counts once.
     """
-    seen = style_nodes(pages).groupBy("host", "path", "kind", "value").count()
+    node = ["host", "path", "kind", "value"]
+    seen = (style_nodes(pages).groupBy(*node, "article").count()
+            .groupBy(*node).agg(F.sum(F.when(F.col("article").isNull(), F.col("count")).otherwise(1)).alias("count")))
     entropy = seen.groupBy("host", "path").pivot("kind", [0, 1]).agg(
         F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("s"), F.count("value").alias("k"))
     def part(k):
@@ -135,13 +147,14 @@ def site_noise(pages: DataFrame, importance: float = IMPORTANCE, min_pages: int
 
 def main_text(page: str, noise: frozenset = frozenset()) -> str:
     """The page's blocks, one a line, without branches in ``noise``.  Where
-    the page marks an article or main part, only that part counts."""
+    the page marks an article or main part, only that part counts, and it
+    stays whole if nothing else would be left of it."""
     blocks, _ = page_blocks(page)
-    if any(main for _, main, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
-    elif noise:
-        blocks = [b for b in blocks if not any(_key(*b[0][:n]) in noise for n in range(1, len(b[0]) + 1))]
-    return "\n".join(t for _, _, t in blocks)
+    marked = [b for b in blocks if b[1]]
+    kept = marked or blocks
+    if noise:
+        kept = [b for b in kept if not any(_key(*b[0][:n]) in noise for n in range(_main_depth(b[0]) + 1, len(b[0]) + 1))]
+    return "\n".join(t for _, _, t in kept or marked)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

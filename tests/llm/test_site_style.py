@@ -29,7 +29,7 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     got = sorted((r["page_id"], r["text"], r["n_chars"]) for r in site_style.extract_pages(df).collect())
     assert len(got) == len(rows + plain + lone) and all(len(t) == n for _, t, n in got)
     texts = {i: t for i, t, _ in got}
-    assert texts[3] == "Title & one\nFirst3 lines\n2 < 3 © x\nSign up today\na\nb"
+    assert texts[3] == "Title & one\nFirst3 lines\n2 < 3 © x"
     assert texts[40] == "Title & one\nFirst0 lines\n2 < 3 © x\nSign up today\na\nb"
     assert texts[22] == "Text 2\nItem 2" and texts[41] == "Welcome here" and texts[42] == ""
     assert site_style.extract_pages(df.limit(0)).collect() == []
@@ -40,3 +40,12 @@ def test_names_that_only_contain_a_noise_word():
     <p>Text</p><div class='ad_slot'>Buy</div><div id=sidebar-2>Links</div></article></div></body></html>"""
     assert main_text(page) == "Text"
     assert main_text('<body class="page footer"><div class="content no-menu">Text</div><div class="big banner">Buy</div>') == "Text"
+
+
+def test_boxes_that_a_site_repeats_in_its_articles_are_removed(spark):
+    page = "<body><article><h1>{0}</h1><div class=text><p>About {0}</p></div><div class=box>Sign up today</div></article></body>"
+    rows = [(i, f"http://one.example/{i}", page.format(f"topic {i}")) for i in range(8)]
+    rows += [(10 + i, f"http://two.example/{i}", page.format("the same")) for i in range(8)]      # one article, posted often
+    got = {r["page_id"]: r["text"] for r in site_style.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "topic 3\nAbout topic 3"
+    assert got[13] == "the same\nAbout the same\nSign up today"
