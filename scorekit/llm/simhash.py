@@ -161,6 +161,17 @@ def links_within(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .groupBy("block", "top", "lo", "hi").applyInPandas(join, "a long, b long"))
 
 
+def _groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(bits, label, component_id) of each fingerprint in ``prints``: label is
+    the same within a group only, component_id is its smallest doc_id."""
+    classes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
+    found = connected_components(links_within(classes, max_bits))
+    label = F.coalesce("component", "bits")
+    labelled = classes.join(found, classes["bits"] == found["node"], "left").select("bits", "first_id", label.alias("label"))
+    names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    return labelled.join(names, "label").select("bits", "label", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
@@ -171,27 +182,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     group but never name it, and other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    classes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-    found = connected_components(links_within(classes, max_bits))
-    label = F.coalesce("component", "bits")
-    labelled = classes.join(found, classes["bits"] == found["node"], "left").select("bits", "first_id", label.alias("label"))
-    names = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(names, "label").select("bits", "component_id")
+    groups = _groups(prints, max_bits)
     return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs``, with all columns, with one document of each group: the one
-    with the smallest doc_id.  Rows that share an id are one document; rows
-    without an id stay."""
-    groups = near_duplicate_groups(docs)
-    gone = stored(groups.filter("doc_id != component_id").select("doc_id").distinct(), "duplicate-ids")
-    repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    # few ids repeat, so only their rows are shuffled to be compared
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
+    """``docs``, with all columns, with exactly one row of each group: one with
+    the group's smallest doc_id, or any if none of its rows has an id."""
+    prints = stored(fingerprints(docs), "fingerprints")
+    groups = stored(_groups(prints), "fingerprint-groups")
+    gone = stored(prints.join(groups, "bits").filter("doc_id != component_id").select("doc_id").distinct(), "duplicate-ids")
+    repeated = stored(prints.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    alone = docs.filter("doc_id is not null").join(repeated, "doc_id", "left_anti").join(gone, "doc_id", "left_anti")
+    # an id names a row unless it is missing or repeated; few are, so only those are told apart by their text
+    bits = F.pandas_udf(lambda texts: pd.Series(np.array([fingerprint(t) for t in texts_of(texts)], np.uint64).view(np.int64)), "long")
+    unclear = docs.filter("doc_id is null").unionByName(docs.join(repeated, "doc_id", "left_semi"))
+    first = (unclear.select(F.struct(*docs.columns).alias("row"), bits(F.col("text").cast("string")).alias("bits")).join(groups, "bits")
+             .filter("component_id is null or row.doc_id = component_id").dropDuplicates(["label"]))
+    return alone.select(*docs.columns).union(first.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

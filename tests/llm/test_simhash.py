@@ -67,4 +67,11 @@ def test_groups_keep_every_row_and_name_the_smallest_id(spark):
     assert simhash.near_duplicate_groups(df.limit(0)).collect() == []
     kept = simhash.without_near_duplicates(df)
     assert kept.columns == df.columns
-    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 1, 3, 8]
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [1, 3, 8]
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    texts = [" ".join(f"{name}{i * i % 97}" for i in range(80)) for name in "abcd"]
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0]), (None, texts[3]), (7, texts[3])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(texts[0], 1), (texts[1], 5), (texts[2], None), (texts[3], 7)]
