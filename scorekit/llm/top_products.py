@@ -2,9 +2,9 @@
 
 Vectors are dealt into shards around reference vectors.  Each shard is a ball
 tree: every node has a centre and a radius, so no vector in it can have a
-greater product with q than ``q . centre + |q| * radius``.  A query descends
-into the node with the greater bound first and leaves out nodes whose bound
-lies below its kth best score.
+greater product with q than ``q . centre + |q| * radius``.  Nodes are
+visited in descending order of that bound, each by the queries whose kth best
+score it may still reach.
 
 That score is shared between shards: each query first searches the shard with
 the greatest bound, and then takes the score found there to the others whose
@@ -13,6 +13,8 @@ bound reaches it.
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +27,7 @@ QUERY_EVERY = 50        # ids divisible by this are queries
 SCALE = 256             # components are rounded down to this part of one
 CELL_VECTORS = 4096     # vectors for one reference vector, of which there are at most MAX_CELLS
 MAX_CELLS = 256
-SHARD_VALUES = 1 << 22  # components in one shard, so that a tree fits in a task
+SHARD_VALUES = 1 << 19  # components in one shard, so that a tree fits in a task
 LEAF = 128              # vectors of a tree's lowest nodes
 LOWEST = -2 ** 63
 FOUND = "query long, row long, vec_id long, score long"
@@ -67,19 +69,20 @@ class Shard:
         lengths = np.sqrt(np.einsum("ij,ij->i", queries.astype(float), queries.astype(float)))
         scores, places = np.full((len(queries), top), LOWEST), np.full((len(queries), top), -1)
 
-        def visit(node: tuple, who: np.ndarray, bound: np.ndarray) -> None:
-            open_ = bound >= np.maximum(least[who], scores[who, -1])
-            who = who[open_]
+        everyone = np.arange(len(queries))
+        waiting = [(0.0, 0, self.tree, everyone, np.full(len(queries), np.inf))]    # node with the greatest bound first
+        entries = 1
+        while waiting:
+            _, _, node, who, bound = heappop(waiting)
+            who = who[bound >= np.maximum(least[who], scores[who, -1])]
             if not len(who):
-                return
+                continue
+            for half in node[3]:
+                bound = queries[who] @ half[0] + lengths[who] * half[1] + 1         # 1: for rounding
+                heappush(waiting, (-float(bound.max()), entries, half, who, bound))
+                entries += 1
             if node[3]:
-                bounds = [queries[who] @ n[0] + lengths[who] * n[1] + 1 for n in node[3]]      # 1: for rounding
-                first = bounds[0] >= bounds[1]
-                for near in (True, False):
-                    for side in (0, 1):
-                        chosen = first == ((side == 0) == near)
-                        visit(node[3][side], who[chosen], bounds[side][chosen])
-                return
+                continue
             found = products(queries[who], self.vectors[node[2]])
             better = found.max(1) >= np.maximum(least[who], scores[who, -1])
             who, found = who[better], found[better]
@@ -88,8 +91,6 @@ class Shard:
             named = np.where(placed < 0, np.iinfo(np.int64).max, self.ids[placed])
             best = np.lexsort((named, ~scored))[:, :top]        # ~ turns the order round without overflow
             scores[who], places[who] = np.take_along_axis(scored, best, 1), np.take_along_axis(placed, best, 1)
-
-        visit(self.tree, np.arange(len(queries)), np.full(len(queries), np.inf))
         return scores, np.where(scores == LOWEST, -1, places)
 
 
@@ -156,6 +157,7 @@ def best_products(vectors: DataFrame, queries: DataFrame, top: int) -> DataFrame
         shards[r["dim"]] += [(r["cell"], r["radius"], part) for part in range(n)]
         parts += [F.lit(f"{r['dim']}:{r['cell']}"), F.lit(n)]
     keys = ["dim", "cell", "part"]
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))      # said, so that small shards don't share a task
     members = dealt.select("dim", "cell", F.pmod(F.xxhash64("row"), F.create_map(*parts)[F.concat_ws(":", "dim", "cell")]).cast("int").alias("part"),
                            F.lit(-1).cast("long").alias("query"), F.lit(LOWEST).alias("least"), "row", "vec_id", "x")
 
@@ -181,7 +183,7 @@ def best_products(vectors: DataFrame, queries: DataFrame, top: int) -> DataFrame
 
     def searched(asked: DataFrame, first: bool) -> DataFrame:
         sent = asked.mapInPandas(send(first), "dim int, cell int, part int, query long, least long, row long, vec_id long, x array<long>")
-        return (members.unionByName(sent).repartition(*keys).sortWithinPartitions(*keys, "query")
+        return (members.unionByName(sent).repartition(tasks, *keys).sortWithinPartitions(*keys, "query")
                 .mapInPandas(lambda batches: search_shards(batches, top), FOUND))
 
     queries = queries.withColumn("least", F.lit(LOWEST))
