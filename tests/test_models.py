@@ -177,3 +177,27 @@ def test_deep_tree_equals_a_plain_one(spark):
         grow(rows[left], 2 * node)
         grow(rows[~left], 2 * node + 1)
     grow(np.arange(600), 1)
+
+
+@pytest.mark.parametrize("node_rows, met", [(0, 64), (90, 64), (0, 1)])
+def test_trees_do_not_depend_on_how_nodes_are_split(spark, monkeypatch, node_rows, met):
+    """Nodes split from rows, from histograms and from a mix of both give the same trees."""
+    rng = np.random.default_rng(9)
+    x = rng.integers(0, 9, (700, 4)).astype(float)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    y = rng.random(700) < 0.2 + 0.5 * (x[:, 0] > 4)
+    df = spark.createDataFrame([(i, *[None if v != v else float(v) for v in r], int(t), i % 3) for i, (r, t) in enumerate(zip(x, y))],
+                               "_key long, a double, b double, c double, d double, label int, _fold int").repartition(5)
+    s = BoostSettings(num_round=2, max_depth=5, eta=0.3, min_child_weight=1.0, subsample=0.9, colsample_bytree=0.8, colsample_bylevel=0.8)
+
+    def models():
+        specs = [boosting.ModelSpec("all", s), boosting.ModelSpec("some", s.replace(max_depth=3), holdout_fold=1)]
+        b = boosting.Booster(df, list("abcd"), specs, missing=None)
+        b.run()
+        return [b.model(k).rows() for k in range(2)]
+
+    want = models()
+    monkeypatch.setattr(boosting, "NODE_ROWS", node_rows)
+    monkeypatch.setattr(boosting, "MET_HISTOGRAMS", met)
+    assert models() == want
+    assert len(want[0]) > 40
