@@ -71,7 +71,11 @@ def features_in_table_order(whitelist: list[str], columns: list[str],
 
 
 class MissingColumnsError(ValueError):
-    pass
+    """``names`` are listed but absent from the table."""
+
+    def __init__(self, names: list[str]):
+        super().__init__("whitelisted features are not columns of the table: " + ", ".join(names))
+        self.names = names
 
 
 def select_features(df: DataFrame, whitelist: list[str]) -> DataFrame:
@@ -79,8 +83,7 @@ def select_features(df: DataFrame, whitelist: list[str]) -> DataFrame:
     names = clean_whitelist(whitelist)
     absent = [n for n in names if n not in df.columns]
     if absent:
-        raise MissingColumnsError(
-            "whitelisted features are not columns of the table: " + ", ".join(absent))
+        raise MissingColumnsError(absent)
     return df.select(*names)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions import parsing
-from scorekit.operators import analysis, drift, histogram, prepare
+from scorekit.operators import analysis, correlation, drift, histogram, prepare
 from scorekit.plans import inputs
 from scorekit.session import cut_lineage, materialize_small, persist, scratch_path
 
@@ -30,9 +30,15 @@ def whitelist_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The sample projected onto the whitelist; absent names are an error."""
+    """The sample projected onto the whitelist.  Listed names that are no
+    columns are written to an absent-features table and left out."""
     df = inputs.samples(spark, folder)
-    return prepare.select_features(df, [n for _, n in inputs.whitelist(spark, folder)])
+    names = prepare.clean_whitelist(inputs.whitelist(spark, folder))
+    try:
+        return prepare.select_features(df, names)
+    except prepare.MissingColumnsError as error:
+        spark.createDataFrame([(n,) for n in error.names], "feature_name string").write.parquet(scratch_path(spark, "absent-features"))
+        return prepare.select_features(df, [n for n in names if n not in error.names])
 
 
 def _feature_cells(spark, folder, value_of) -> DataFrame:
@@ -317,3 +323,33 @@ def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     days = inputs.samples(spark, folder).filter(F.col("sample_split").isin(0, 1) & F.col("dt").isNotNull())
     hist = cut_lineage(histogram.cell_histogram(days, names, {"n": F.lit(True)}, by={"dt": F.col("dt")}))
     return _named(screen.drift().psi_by(hist, "dt")).select("feature_name", "dt", "rows", "hit_ratio", "psi")
+
+
+# -- choosing features --------------------------------------------------------
+
+def feature_correlation_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of kept features over the labelled rows, and
+    which pairs are near-duplicates."""
+    kept = [r["feature"] for r in sample_screen(spark, folder, with_labels=False).kept.collect()]
+    return correlation.correlations(inputs.samples(spark, folder).filter(F.col("label").isin(*ANALYSIS_LABELS)), kept)
+
+
+def choose_model_features(spark: SparkSession, folder: str, least_iv: float = 0.02, greatest_psi: float = 0.25) -> DataFrame:
+    """Features for the next model, strongest first: valid, strong, stable and
+    no near-duplicate of a stronger one.  Every feature has a status that says
+    why it is in or out; the selected ones are written as a whitelist table."""
+    table = sorted(feature_screening_table(spark, folder).collect(), key=lambda r: (-(r["iv"] or 0.0), r["feature_name"]))
+    status = {r["feature_name"]: "invalid" if not r["kept"]
+              else "weak" if r["iv"] is None or r["iv"] < least_iv
+              else "unstable" if r["psi"] is None or r["psi"] > greatest_psi else None for r in table}
+    ranked = [name for name, why in status.items() if why is None]
+    labelled = inputs.samples(spark, folder).filter(F.col("label").isin(*ANALYSIS_LABELS))
+    pairs = correlation.correlations(labelled, ranked).filter("near_duplicate").collect()
+    twin = correlation.without_duplicates(ranked, {frozenset((r["feature_a"], r["feature_b"])) for r in pairs})
+    position = {name: i for i, name in enumerate((n for n in ranked if twin[n] is None), 1)}
+    spark.createDataFrame([(i, n) for n, i in position.items()], "position int, feature_name string") \
+        .write.parquet(scratch_path(spark, "whitelist"))
+    return spark.createDataFrame(
+        [(n, status[n] or ("selected" if n in position else "duplicate"), position.get(n), twin.get(n), r["iv"], r["psi"])
+         for r in table for n in [r["feature_name"]]],
+        "feature_name string, status string, position int, duplicate_of string, iv double, psi double")
