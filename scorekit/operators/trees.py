@@ -260,6 +260,70 @@ def leaves_long(df: DataFrame, model: TreeModel, keep: list[str],
                     F.col("leaf_node").cast("int").alias("leaf_node")))
 
 
+# -- explaining scores --------------------------------------------------------
+
+def node_worths(tree: dict[int, Node]) -> dict[int, float]:
+    """A leaf's value; for a split the mean of its children's worths, weighted
+    by their cover (alike where neither has any)."""
+    worth: dict[int, float] = {}
+    for k in sorted(tree, reverse=True):        # children before parents
+        if tree[k].is_leaf:
+            worth[k] = tree[k].leaf_value
+        else:
+            a, b = (tree[c].cover or 0.0 for c in (2 * k, 2 * k + 1))
+            a, b = (a, b) if a + b > 0 else (1.0, 1.0)
+            worth[k] = (a * worth[2 * k] + b * worth[2 * k + 1]) / (a + b)
+    return worth
+
+
+def leaf_contributions(model: TreeModel, features: list[str]) -> np.ndarray:
+    """[tree, leaf, feature]: how much the splits on a feature change the worth
+    on the way from the root to a leaf."""
+    out = np.zeros((len(model.trees), max((max(t) for t in model.trees if t), default=1) + 1, len(features)))
+    for i, tree in enumerate(model.trees):
+        worth = node_worths(tree)
+        for k in sorted(tree):                  # parents before children
+            if k > 1:
+                out[i, k] = out[i, k // 2]
+                out[i, k, features.index(tree[k // 2].feature)] += worth[k] - worth[k // 2]
+    return out
+
+
+def contribution_column(df: DataFrame, model: TreeModel, features: list[str], missing: float | None = None,
+                        output: str = "contributions") -> DataFrame:
+    """Add an array with the margin and then each feature's contribution to it.
+    The contributions and the roots' worths add up to the margin."""
+    ship_package(df.sparkSession)
+    arrays, shares = _arrays(model, features), leaf_contributions(model, features)
+    values = arrays[4]
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def explain(*cols: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols])
+        out = np.zeros((len(x), 1 + len(features)))
+        for t, leaf in enumerate(walk_arrays(x, arrays).T):
+            out[:, 0] += values[t, leaf]
+            out[:, 1:] += shares[t, leaf]
+        return pd.Series(list(out))
+
+    with_values, cols = value_columns(df, features, missing)
+    inputs = [F.col(cols[f]) for f in features] or [F.lit(None).cast("double")]
+    return with_values.withColumn(output, explain(*inputs)).drop(*cols.values())
+
+
+def top_reasons(df: DataFrame, model: TreeModel, keep: list[str], most: int = 3, missing: float | None = None) -> DataFrame:
+    """``keep``, score, reason (from 1), feature_name and contribution: the
+    features that raised each row's score most, at most ``most`` of them."""
+    features = sorted(model.used_features())
+    names = F.array(*map(F.lit, features)) if features else F.array().cast("array<string>")
+    explained = contribution_column(df, model, features, missing, "_c")
+    # ascending order of the negated contribution, then of the name
+    each = F.transform(F.slice("_c", 2, max(len(features), 1)), lambda c, i: F.struct((-F.round(c, 6)).alias("lost"), names[i].alias("feature_name")))
+    top = F.slice(F.array_sort(F.filter(each, lambda r: r["lost"] < 0)), 1, most)
+    return (explained.select(*keep, (1.0 / (1.0 + F.exp(-F.col("_c")[0]))).alias("score"), F.posexplode(top).alias("_i", "_r"))
+            .select(*keep, "score", (F.col("_i") + 1).cast("int").alias("reason"), "_r.feature_name", (-F.col("_r.lost")).alias("contribution")))
+
+
 def feature_importance(nodes: DataFrame) -> DataFrame:
     """Split count per model and feature, ranked ascending by count then name."""
     counts = (nodes.filter(F.col("leaf_value").isNull() & F.col("feature").isNotNull())

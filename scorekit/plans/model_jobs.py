@@ -8,13 +8,15 @@ shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions import parsing
 from scorekit.operators import analysis, boosting, metrics, prepare, trees
 from scorekit.plans import inputs
-from scorekit.session import scratch_path, shared_dir
+from scorekit.session import cut_lineage, scratch_path, shared_dir
 from scorekit.settings import BoostSettings
 from scorekit.sources import models as store
 
@@ -75,6 +77,13 @@ def predict_leaf(spark: SparkSession, folder: str) -> DataFrame:
     return trees.leaves_long(s, model, ["order_id", "loaded_at"])
 
 
+def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three features that raised each order's score most."""
+    model = saved_model(spark, folder, strict=True)
+    s = inputs.samples(spark, folder).select("order_id", "loaded_at", *model.used_features())
+    return trees.top_reasons(s, model, ["order_id", "loaded_at"])
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split counts per model and feature, ranked ascending."""
     return trees.feature_importance(inputs.table(spark, folder, "model_trees"))
@@ -195,6 +204,7 @@ def train_model(rows: DataFrame, feats: list[str], settings: BoostSettings,
     b = boosting.Booster(data, feats, [boosting.ModelSpec(name, settings)], missing=missing,
                          max_bins=settings.max_bins)
     b.run()
+    b.release()
     return b.model(0, name)
 
 
@@ -357,16 +367,46 @@ def grid_search(spark: SparkSession, folder: str, num_round: int | None = None)
             for (d, e), v in sorted(by_setting.items())]
     best = max(rows, key=lambda t: (t[2] if t[2] is not None else -1.0, -t[0], -t[1]))
     out = [(d, e, m, (d, e) == (best[0], best[1])) for d, e, m in rows]
-    refit = boosting.Booster(data.withColumn("_fold", F.lit(0)), feats,
-                             [boosting.ModelSpec("grid_best",
-                                                 base.replace(max_depth=best[0], eta=best[1]))],
-                             missing=base.missing, max_bins=base.max_bins)
-    refit.run()
-    model = refit.model(0, "grid_best")
+    b.release()
+    model = train_model(data, feats, base.replace(max_depth=best[0], eta=best[1]), "grid_best", base.missing)
     store.save_model(model.to_df(spark), feats, scratch_path(spark, "models"), "grid_best")
     return spark.createDataFrame(out, "max_depth int, eta double, mean_auc double, is_best boolean")
 
 
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """A new model for each of the last weeks, trained on what was known when
+    the week began, and its AUC and KS on the week itself.
+
+    The weeks' training rows are nested, so all models train in the same
+    passes: a row's fold is the first week that knows it.  Bins come from rows
+    known to every week, so that later ones can't change an earlier model.
+    """
+    rows, feats = training_rows(spark, folder)
+    st = inputs.settings(spark, folder)
+    s, n = st.boost, st.cv_num
+    weeks = [st.split.test_begin - dt.timedelta(7 * (n - 1 - k)) for k in range(n)]
+    began = [F.lit(dt.datetime.combine(w, dt.time(), dt.timezone.utc)) for w in weeks]
+    unknown = [F.when((F.col("dt") < F.lit(w)) & (F.col("loaded_at") < t), 0).otherwise(1) for w, t in zip(weeks, began)]
+    rows = rows.withColumn("_fold", sum(unknown[1:], unknown[0]))
+    known = rows.filter(F.col("_fold") < n)
+    cuts = boosting.feature_cuts(known.filter("_fold = 0"), feats, s.missing, s.max_bins)
+    specs = [boosting.ModelSpec(f"week{k}", s, folds=tuple(range(k + 1))) for k in range(n)]
+    b = boosting.Booster(known, feats, specs, missing=s.missing, max_bins=s.max_bins, cuts=cuts)
+    b.run()
+    b.release()
+    scored = None
+    for k, w in enumerate(weeks):
+        week = prepare.filter_date_range(rows, w, w + dt.timedelta(6)).withColumn("week_begin", F.lit(w))
+        own = trees.score_column(week, b.model(k), feats, s.missing).select("week_begin", "label", "score")
+        scored = own if scored is None else scored.unionByName(own)
+    scored = cut_lineage(scored)
+    sizes = {r["_fold"]: r["count"] for r in known.groupBy("_fold").count().collect()}
+    out = spark.createDataFrame([(w, sum(sizes.get(j, 0) for j in range(k + 1))) for k, w in enumerate(weeks)], "week_begin date, train_rows long")
+    return (out.join(scored.groupBy("week_begin").agg(F.count("*").alias("test_rows")), "week_begin", "left")
+            .join(period_report(scored, "week_begin").drop("rows"), "week_begin", "left")
+            .select("week_begin", "train_rows", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "auc", "ks"))
+
+
 def leaf_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression on one-hot leaves of the trained boosted model,
     scoring the test period."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorekit.operators import binning, prepare
-from scorekit.plans import feature_jobs, io_jobs, model_jobs, score_jobs
+from scorekit.plans import feature_jobs, inputs, io_jobs, model_jobs, score_jobs
 from scorekit.sources import tables, tsv
 
 
@@ -56,7 +56,7 @@ def test_valid_rows_are_filtered_in_the_scan(spark, tmp_path):
 
 def test_absent_whitelisted_features_are_an_error(spark, sf001):
     with pytest.raises(prepare.MissingColumnsError, match="vehicle_seat_type_enum.*driver_90d"):
-        feature_jobs.select_features(spark, sf001)
+        prepare.select_features(inputs.samples(spark, sf001), inputs.whitelist(spark, sf001))
 
 
 def test_large_bounds_have_labels(spark):
