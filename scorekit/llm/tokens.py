@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from string import punctuation
 
 import numpy as np
@@ -10,7 +11,10 @@ import numpy as np
 from scorekit.llm.common import texts_of
 
 END_ID = 0              # closes every document
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19      # about 70 MB
+# How byte-level vocabularies write the bytes 128 to 255: those without a
+# visible Latin-1 character as letters from U+0122 on
+BYTE_LETTERS = dict(zip([*range(0x80, 0xA1), 0xAD], range(0x122, 0x144)))
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -19,46 +23,42 @@ class WordEncoder(dict):
     little-endian bytes).
 
     The tokenizers this serves drop white space and never join text across it,
-    so a text's ids are those of its words in order.  The memory is cleared
-    before new words when it holds ``REMEMBERED_WORDS``.
+    so a text's ids are those of its words in order.  The memory is cleared when
+    it holds ``REMEMBERED_WORDS``.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._model = self._tokenizer.model     # asking for it copies it
+        # letter runs may skip the steps before the model if those only spell out bytes
+        self._direct = self._letters("naïveté") == self._ids("naïveté")
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words in one call.  Only runs of letters take part: each
-        gives one id that ends a word, which tells them apart again."""
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        bare = {w.rstrip(punctuation).lower() for w in words}
-        new = [w for w in bare if w not in self and w.isalpha() and max(w) < "İ"]
-        ids = np.array(self._tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
-        ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
-        if len(ends) == len(new):       # a vocabulary without such ids learns word by word
-            data = ids.tobytes()
-            self.update(zip(new, [data[a:b] for a, b in zip([0, *ends], ends)]))
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a run of lower-case letters, straight from the model."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        bare = word.rstrip(punctuation)
-        if len(bare) < len(word) and bare[-1:].isalpha() and "<" not in word:
+        plain = word.isascii() or max(word) < "İ"       # below that letter, lower case is one letter for one
+        if plain and word.isalpha():
+            lower = word.lower()
+            ids = self[lower] if lower != word else self._letters(word) if self._direct else self._ids(word)
+        elif plain and "<" not in word and (bare := word.rstrip(punctuation))[-1:].isalpha() and bare != word:
             ids = self[bare] + self[word[len(bare):]]
-        elif "<" not in word and max(word, default="") < "İ" and word != word.lower():
-            ids = self[word.lower()]        # below that letter, lower case is one letter for one
         else:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._ids(word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
         self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if unknown := {w for w in words if w not in self}:
-            self._learn(unknown)
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def tokenizer_definition(path: str | None = None) -> str:
