@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.llm.common import table, texts_of
+from scorekit.llm.common import stored, table, texts_of
 
 BLOCK = 16              # words; two neighbouring blocks make a passage
 RANK = 256
@@ -31,6 +31,7 @@ MIN_COSINE = 0.3
 MIN_OVERLAP = 0.7       # of an item's words, in order
 MIN_ANSWER = 0.5        # of its answer's words, in order
 CHUNK_WORDS = 1 << 17
+SUMMED_ROWS = 32        # rows of a matrix that are added up together
 _WORD = re.compile(r"\w+")
 _TO_SPACE = {i: " " for i in range(128) if not _WORD.match(chr(i))}     # the fast way for ASCII texts
 
@@ -86,15 +87,33 @@ def _summed(rows: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _laid_out(texts: list[str], vocabulary: dict[str, int]):
-    """Word ids (0: not in the benchmark) of many texts in one array, each
-    starting a new block after an empty one; yields (ids, first block of each
-    text, texts) for some texts at a time.
+def word_ids(text: str, vocabulary: dict[str, int]) -> np.ndarray:
+    """The text's words as numbers, 0 for those that the benchmark lacks."""
+    words = words_of(text)
+    return np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words))
+
+
+def coded_documents(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """``docs`` (doc_id, text) as (doc_id, words): texts are split once, however
+    many passes follow.  The stored table compresses well, being mostly 0."""
+    def run(batches):
+        for b in batches:
+            yield pd.DataFrame({"doc_id": b["doc_id"], "words": [word_ids(t, vocabulary).tobytes() for t in texts_of(b["text"])]})
+    return stored(docs.selectExpr("cast(doc_id as string)", "text").mapInPandas(run, "doc_id string, words binary"), "coded-documents")
+
+
+def _coded(column) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.int32) for x in column]
+
+
+def _laid_out(texts: list[np.ndarray], local: np.ndarray):
+    """Word ids of many texts in one array, in the numbers that ``local`` gives
+    them, each text starting a new block after an empty one; yields (ids, first
+    block of each text, texts) for some texts at a time.
     """
     parts, starts, owners, n = [], [], [], 0
-    for i, text in enumerate(texts):
-        words = words_of(text)
-        ids = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words))
+    for i, words in enumerate(texts):
+        ids = local[words]
         parts.append(np.concatenate([ids, np.zeros(BLOCK + -len(ids) % BLOCK, np.int32)]))
         starts.append(n // BLOCK)
         owners.append(i)
@@ -108,28 +127,33 @@ def _laid_out(texts: list[str], vocabulary: dict[str, int]):
 
 def _added(df: DataFrame, run, shape: tuple[int, ...]) -> np.ndarray:
     """Sum of the (rows, values) of an array that ``run`` yields for batches of
-    texts: per task, then in up to 16 tasks, then here."""
+    coded texts: per task, then for each ``SUMMED_ROWS`` rows of the array in a
+    task of their own, then here."""
     def partial(batches):
         total = np.zeros(shape)
         for b in batches:
-            for rows, values in run(texts_of(b["text"])):
+            for rows, values in run(_coded(b["words"])):
                 total[rows] += values
-        yield pd.DataFrame({"part": [total.tobytes()]})
+        starts = range(0, len(total), SUMMED_ROWS)
+        yield pd.DataFrame({"first": starts, "part": [total[k:k + SUMMED_ROWS].tobytes() for k in starts]})
 
     def merge(batches):
-        total = np.zeros(shape)
+        total: dict[int, np.ndarray] = {}
         for b in batches:
-            for part in b["part"]:
-                total += np.frombuffer(part).reshape(shape)
-        yield pd.DataFrame({"part": [total.tobytes()]})
-    rows = df.select("text").mapInPandas(partial, "part binary").repartition(16).mapInPandas(merge, "part binary")
-    return sum((np.frombuffer(r["part"]).reshape(shape) for r in rows.toLocalIterator()), np.zeros(shape))
+            for first, part in zip(b["first"], b["part"]):
+                total[first] = total.get(first, 0) + np.frombuffer(part)
+        yield pd.DataFrame({"first": total.keys(), "part": [t.tobytes() for t in total.values()]})
+    rows = df.select("words").mapInPandas(partial, "first int, part binary").repartition("first").mapInPandas(merge, "first int, part binary")
+    out = np.zeros(shape)
+    for r in rows.toLocalIterator():
+        out[r["first"]:r["first"] + SUMMED_ROWS] = np.frombuffer(r["part"]).reshape(-1, *shape[1:])
+    return out
 
 
 @dataclass
 class LeakSearch:
     """A fitted latent space with the benchmark items in it."""
-    vocabulary: dict[str, int]
+    local: np.ndarray           # number of each of the benchmark's words here, 0 for other items' words
     weight: np.ndarray          # of each word, 0 for common ones that no item needs
     directions: np.ndarray      # (word, rank), weights included
     item_ids: list[int]
@@ -138,10 +162,10 @@ class LeakSearch:
     queries: np.ndarray         # unit passages of the items in the latent space
     owner: np.ndarray           # item of each query
 
-    def leaks(self, texts: list[str]) -> list[tuple[int, int, int, float, float]]:
+    def leaks(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, float, float]]:
         """(text, item_id, first word, cosine, overlap) of each item found in each text."""
         out = []
-        for ids, starts, owners in _laid_out(texts, self.vocabulary):
+        for ids, starts, owners in _laid_out(texts, self.local):
             at = np.flatnonzero(self.weight[ids])
             if not len(at):
                 continue
@@ -173,26 +197,26 @@ class LeakSearch:
         return out
 
 
-def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> LeakSearch:
-    """Learn the latent space from all passages of ``docs`` and the items.
+def fit(docs: DataFrame, items: list[tuple[int, np.ndarray, int]], words: int, rank: int = RANK) -> LeakSearch:
+    """Learn the latent space from all passages of the coded ``docs`` and the
+    items (item_id, word ids up to ``words``, words in the answer).
 
     The benchmark's own passages are rows of the matrix too, with enough weight
     that each has a place among the leading directions."""
-    vocabulary: dict[str, int] = {}
-    for _, text in items:
-        for w in words_of(text):
-            vocabulary.setdefault(w, len(vocabulary) + 1)
-    v = len(vocabulary) + 1
+    used = np.unique(np.concatenate([ids for _, ids, _ in items]))
+    local = np.zeros(words + 1, np.int32)
+    local[used] = np.arange(1, len(used) + 1)
+    v = len(used) + 1
 
     def seen(texts):
-        for ids, _, _ in _laid_out(texts, vocabulary):
+        for ids, _, _ in _laid_out(texts, local):
             passage = np.arange(len(ids)) // (2 * BLOCK)
             held = np.unique(passage[ids > 0] * v + ids[ids > 0])
             out = np.bincount(held % v, minlength=v).astype(float)
             out[0] = passage[-1] + 1
             yield slice(None), out
     found = _added(docs, seen, (v,))
-    coded = [np.array([vocabulary[w] for w in words_of(text)], np.int32) for _, text in items]
+    coded = [local[ids] for _, ids, _ in items]
     passages = [(i, ids[k:k + 2 * BLOCK]) for i, ids in enumerate(coded) for k in range(0, max(1, len(ids) - 2 * BLOCK + 4), 4)]
     common = found > COMMON * found[0] + 20
     for _, part in passages:    # copies of an item may be what makes its words common
@@ -210,7 +234,7 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
     weighted = (test * weight[:, None]).astype(np.float32)
 
     def sketch(texts):      # A' A test, for the passages A of some texts
-        for ids, _, _ in _laid_out(texts, vocabulary):
+        for ids, _, _ in _laid_out(texts, local):
             at = np.flatnonzero(weight[ids])
             if not len(at):
                 continue
@@ -234,18 +258,25 @@ def fit(docs: DataFrame, items: list[tuple[int, str]], rank: int = RANK) -> Leak
     directions = (basis * weight[:, None]).astype(np.float32)
 
     queries = [directions[part].sum(0) / np.sqrt((weight[part] ** 2).sum()) for _, part in passages]
-    return LeakSearch(vocabulary, weight, directions, [i for i, _ in items], coded, [answer_length(t) for _, t in items],
+    return LeakSearch(local, weight, directions, [i for i, _, _ in items], coded, [n for _, _, n in items],
                       np.array(queries, np.float32).reshape(-1, directions.shape[1]), np.array([i for i, _ in passages], int))
 
 
-def _searches(docs: DataFrame, benchmark: DataFrame):
-    """A fitted search for each lot of up to ``ITEMS_AT_ONCE`` items."""
+def _searches(docs: DataFrame, benchmark: DataFrame) -> tuple[dict[str, int], DataFrame, list[LeakSearch]]:
+    """The benchmark's words, the documents coded in them, and a fitted search
+    for each lot of up to ``ITEMS_AT_ONCE`` items."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter("text rlike '\\\\w'").distinct()
-    lots = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    for k in range(lots):
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(lots)) == k).orderBy("item_id", "text").collect()
-        if own:
-            yield fit(docs, [(r["item_id"], r["text"]) for r in own])
+    rows = items.orderBy(F.xxhash64("text"), "item_id", "text").collect()
+    vocabulary: dict[str, int] = {}
+    for r in rows:
+        for w in words_of(r["text"]):
+            vocabulary.setdefault(w, len(vocabulary) + 1)
+    if not rows:
+        return vocabulary, docs.selectExpr("cast(doc_id as string)", "cast(null as binary) words").filter("false"), []
+    coded = coded_documents(docs, vocabulary)
+    known = [(r["item_id"], word_ids(r["text"], vocabulary), answer_length(r["text"])) for r in rows]
+    lots = -(-len(known) // ITEMS_AT_ONCE)
+    return vocabulary, coded, [fit(coded, known[k::lots], len(vocabulary)) for k in range(lots)]
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -256,28 +287,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     reported as often as they occur, other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    out = rows.selectExpr("doc_id", "0L item_id", "0L first_word", "0D cosine", "0D overlap").filter("false")
-    for search in _searches(rows, benchmark):
-        def run(batches, search=search):
-            for b in batches:
-                found = search.leaks(texts_of(b["text"]))
+    _, coded, searches = _searches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), benchmark)
+
+    def run(batches):
+        for b in batches:
+            for search in searches:
+                found = search.leaks(_coded(b["words"]))
                 yield pd.DataFrame({"doc_id": b["doc_id"].iloc[[f[0] for f in found]].to_numpy(),
                                     **{c: [f[k] for f in found] for k, c in enumerate(["item_id", "first_word", "cosine", "overlap"], 1)}})
-        out = out.union(rows.mapInPandas(run, "doc_id long, item_id long, first_word long, cosine double, overlap double"))
-    return out
+    return (coded.mapInPandas(run, "doc_id string, item_id long, first_word long, cosine double, overlap double")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item."""
-    out = docs
-    for search in _searches(docs.select(F.col("text").cast("string")), benchmark):
-        def run(batches, search=search):
-            for b in batches:
-                leaked = {f[0] for f in search.leaks(texts_of(b.column("text").to_pylist()))}
-                yield b.filter(pa.array([i not in leaked for i in range(b.num_rows)], pa.bool_()))
-        out = out.mapInArrow(run, docs.schema)
-    return out
+    """``docs`` without the rows that hold a benchmark item.
+
+    All columns stay, rows with a null or empty text and repeated rows too; an
+    empty benchmark leaves every row.
+    """
+    vocabulary, _, searches = _searches(docs.select(F.lit(None).alias("doc_id"), F.col("text").cast("string")), benchmark)
+    if not searches:
+        return docs
+
+    def run(batches):
+        for b in batches:
+            texts = [word_ids(t, vocabulary) for t in texts_of(b.column("text").to_pylist())]
+            leaked = {f[0] for search in searches for f in search.leaks(texts)}
+            yield b.filter(pa.array([i not in leaked for i in range(b.num_rows)], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)
 
 
 def leaks(spark: SparkSession, folder: str) -> DataFrame:

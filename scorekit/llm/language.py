@@ -21,7 +21,11 @@ WINDOW = 96             # bytes that one run of the network sees
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 4
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")       # letters, and signs such as ½ that are none
+
+
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _WORD_SIGN.finditer(text))
 
 
 class ByteGru:
@@ -133,7 +137,7 @@ class ByteGru:
             np.add.at(total, owner, (p * real[..., None]).sum(0))
             np.add.at(size, owner, real.sum(0))
         share = total / np.maximum(size, 1)[:, None]
-        known = np.array([bool(_LETTER.search(t)) for t in texts], bool)
+        known = np.array([has_letter(t) for t in texts], bool)
         best = share.argmax(1) if len(texts) else np.zeros(0, int)
         return ([self.labels[k] if ok else UNKNOWN for k, ok in zip(best, known)],
                 np.where(known, np.minimum(share.max(1, initial=0), 1.0), 0.0))
@@ -214,7 +218,9 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 def documents_in_known_languages(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     """The rows of ``docs``, with all columns, whose text is in a language that
-    the labelled rows teach: not ``und``, and with probability ``min_score`` or more."""
+    the labelled rows teach: not ``und``, and with probability ``min_score`` or
+    more.  So null and empty texts go, and all rows where none is labelled;
+    repeated rows stay."""
     net = train(docs.select("doc_id", "text", "lang"))
     if net is None:
         return docs.filter("false")

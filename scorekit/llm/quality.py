@@ -177,7 +177,8 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose text scores ``min_score`` or more."""
+    """The rows of ``docs``, with all columns, whose text scores ``min_score`` or
+    more.  Null texts count as empty ones; repeated rows stay or go together."""
     return docs.filter(train(docs, labels).column() >= min_score)
 
 

@@ -44,6 +44,15 @@ NOISE_WORDS = set("""ad ads advert adverts advertisement advertising banner prom
  ad-wrapper main-nav main-menu nav-bar nav-menu site-nav site-navigation site-header site-footer page-footer search-form
  search-box""".split())
 
+# compounds of those with these words are such names too: "comment-thread", but not "has-sidebar"
+BOX_WORDS = set("area bar block box button buttons container form inner links list panel section slot thread top bottom unit widget wrapper".split())
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())      # elements without an end
+
+
+def _names_noise(name: str) -> bool:
+    parts = name.split("-")
+    return name in NOISE_WORDS or not NOISE_WORDS.isdisjoint(parts) and all(p in NOISE_WORDS or p in BOX_WORDS for p in parts)
+
 
 def _declared(tag: str, attrs: str) -> tuple[str, bool]:
     """An element's name in paths, and whether markup calls it noise."""
@@ -51,14 +60,24 @@ def _declared(tag: str, attrs: str) -> tuple[str, bool]:
     words = {w for v in values for w in re.findall(r"[a-z]+", v)}
     # whole names only: "has-sidebar" and "no-menu" are no sidebar and no menu
     names = {n.replace("_", "-").rstrip("-0123456789") for v in values for n in v.split()}
-    return ".".join([tag, *sorted(words)]), tag in DECLARED_NOISE or tag not in WHOLE and not NOISE_WORDS.isdisjoint(names)
+    return ".".join([tag, *sorted(words)]), tag in DECLARED_NOISE or tag not in WHOLE and any(map(_names_noise, names))
+
+
+def _element_end(page: str, tag: str, at: int) -> int | None:
+    """Where the element ends whose start tag ends at ``at``, if it does."""
+    depth = 1
+    for m in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", re.I).finditer(page, at):
+        depth += -1 if m[1] else 1
+        if not depth:
+            return m.end()
+    return None
 
 
 def page_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], bool, str]], list[tuple[tuple[str, ...], str]]]:
     """The text blocks of a page in order as (path of containers, in the main
     part, text) without declared noise, and the containers as (path, name of
     the element that holds them).  Unclosed and stray tags are tolerated."""
-    blocks, opened, stack, text, at = [], [], [], [], 0
+    blocks, opened, stack, text, at, unclosed = [], [], [], [], 0, set()
 
     def flush():
         if text:
@@ -90,6 +109,11 @@ def page_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], bool, str]], lis
                 opened.append((tuple(e[1] for e in stack if e[0] in CONTAINERS) + (name,), name))
             if tag != "hr":
                 stack.append((tag, name, noise))
+        elif tag and not m["end"] and tag not in VOID and tag not in unclosed and _declared(tag, m["attrs"])[1]:
+            if end := _element_end(page, tag, at):      # an advert or a control within a line
+                at = end
+            else:
+                unclosed.add(tag)
     text.append(page[at:])
     flush()
     return blocks, opened

@@ -54,3 +54,8 @@ def test_held_out_documents_get_their_language(spark):
 def test_long_texts_are_read_to_the_end():
     blocks = list(language._blocks(["a" * (language.WINDOW * 5000), "", "b"]))
     assert sum(len(w) for w, _ in blocks) == 5001 and max(len(w) for w, _ in blocks) < 5001
+
+
+def test_signs_that_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½", "² ① Ⅷ", "12_3", "½" * 100_000]))
+    assert all(map(language.has_letter, ["½a", "é", "文", "Ⅷ b"]))

@@ -42,6 +42,14 @@ def test_names_that_only_contain_a_noise_word():
     assert main_text('<body class="page footer"><div class="content no-menu">Text</div><div class="big banner">Buy</div>') == "Text"
 
 
+def test_controls_and_adverts_within_an_article():
+    page = """<article><p>Read <span class="ad">Buy <span>now</span></span>this<button>Like</button>.</p>
+    <select name=x><option>One<option>Two</select><div class="comment-thread"><p>me too</p></div><div class="cookie-bar">Accept</div>
+    <div class="advert-box">Buy</div><p class="has-sidebar">Also <span class="ad">open"""
+    assert main_text(page) == "Read this.\nAlso open"
+    assert main_text("<span class=ad>" * 20_000 + "x") == "x"
+
+
 def test_boxes_that_a_site_repeats_in_its_articles_are_removed(spark):
     page = "<body><article><h1>{0}</h1><div class=text><p>About {0}</p></div><div class=box>Sign up today</div></article></body>"
     rows = [(i, f"http://one.example/{i}", page.format(f"topic {i}")) for i in range(8)]
