@@ -11,7 +11,7 @@ import numpy as np
 from scorekit.llm.common import texts_of
 
 END_ID = 0              # closes every document
-REMEMBERED_WORDS = 1 << 19      # about 70 MB
+REMEMBERED_WORDS = 1 << 18      # about 40 MB
 # How byte-level vocabularies write the bytes 128 to 255: those without a
 # visible Latin-1 character as letters from U+0122 on
 BYTE_LETTERS = dict(zip([*range(0x80, 0xA1), 0xAD], range(0x122, 0x144)))
@@ -70,10 +70,14 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 def encoded(texts, definition: str):
-    """The ids of each text with the closing id, as bytes; null is empty."""
+    """The ids of each text with the closing id, as bytes; null is empty.
+    Words are forgotten afterwards, as a worker may have other work next."""
     key = str(hash(definition))
     if key not in _ENCODERS:
         _ENCODERS[key] = WordEncoder(definition)
     encoder, end = _ENCODERS[key], np.array([END_ID], "<u4").tobytes()
-    for text in texts_of(texts):
-        yield encoder.encode(text) + end
+    try:
+        for text in texts_of(texts):
+            yield encoder.encode(text) + end
+    finally:
+        encoder.clear()
