@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
@@ -324,6 +324,19 @@ def top_reasons(df: DataFrame, model: TreeModel, keep: list[str], most: int = 3,
             .select(*keep, "score", (F.col("_i") + 1).cast("int").alias("reason"), "_r.feature_name", (-F.col("_r.lost")).alias("contribution")))
 
 
+def mean_contributions(df: DataFrame, model: TreeModel, groups: dict[str, Column], missing: float | None = None) -> DataFrame:
+    """``feature_name`` and, for each group of rows, the mean contribution of
+    every feature that the model splits on (null without rows)."""
+    features = sorted(model.used_features())
+    if not features:
+        return df.sparkSession.createDataFrame([], "feature_name string, " + ", ".join(f"{g} double" for g in groups))
+    flagged = df.select(*features, *[c.alias(f"_in_{g}") for g, c in groups.items()])
+    explained = contribution_column(flagged, model, features, missing, "_c")
+    means = explained.agg(*[F.avg(F.when(F.col(f"_in_{g}"), F.col("_c")[i + 1])).alias(f"{g}_{i}") for g in groups for i in range(len(features))])
+    return means.select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature_name"), *[F.col(f"{g}_{i}").alias(g) for g in groups])
+                                           for i, f in enumerate(features)])))
+
+
 def feature_importance(nodes: DataFrame) -> DataFrame:
     """Split count per model and feature, ranked ascending by count then name."""
     counts = (nodes.filter(F.col("leaf_value").isNull() & F.col("feature").isNotNull())

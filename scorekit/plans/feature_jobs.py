@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions import parsing
-from scorekit.operators import analysis, correlation, drift, histogram, prepare
+from scorekit.operators import analysis, broken_days, correlation, drift, histogram, history, prepare
 from scorekit.plans import inputs
 from scorekit.session import cut_lineage, materialize_small, persist, scratch_path
 
@@ -325,6 +325,23 @@ def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return _named(screen.drift().psi_by(hist, "dt")).select("feature_name", "dt", "rows", "hit_ratio", "psi")
 
 
+def find_broken_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Order days whose features or labels failed to load.  The days are also
+    written as the setting that the split by date reads."""
+    df = inputs.samples(spark, folder)
+    found = materialize_small(broken_days.broken_days(df, inputs.model_features(spark, folder, df)))
+    days = F.array_join(F.array_sort(F.collect_set(F.col("dt").cast("string"))), ",")
+    (found.agg(days.alias("value")).select(F.lit("SPLIT").alias("section"), F.lit("dirty_days").alias("name"), "value")
+     .write.parquet(scratch_path(spark, "broken-days")))
+    return found
+
+
+def add_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipper's and the driver's last 30 days for every order, as known
+    when the order's day began."""
+    return history.add_history(inputs.samples(spark, folder))
+
+
 # -- choosing features --------------------------------------------------------
 
 def feature_correlation_screen(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,15 @@ def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
     return trees.top_reasons(s, model, ["order_id", "loaded_at"])
 
 
+def explain_score_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature moved the mean margin from the base to the
+    comparison period.  The shifts add up to the whole move."""
+    model = saved_model(spark, folder, strict=True)
+    s = inputs.samples(spark, folder).filter(F.col("sample_split").isin(0, 1))
+    means = trees.mean_contributions(s, model, {"base_mean": F.col("sample_split") == 0, "comp_mean": F.col("sample_split") == 1})
+    return means.withColumn("shift", F.col("comp_mean") - F.col("base_mean"))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split counts per model and feature, ranked ascending."""
     return trees.feature_importance(inputs.table(spark, folder, "model_trees"))
@@ -215,6 +224,39 @@ def boost_train(spark: SparkSession, folder: str) -> DataFrame:
     return train_model(rows, feats, s, "trained", s.missing).to_df(spark)
 
 
+def refresh_model(spark: SparkSession, folder: str, registry: str | None = None, name: str = "trained") -> DataFrame:
+    """Train a new model and put it into use if its AUC over the test period is
+    higher than the current model's.
+
+    The current model is the one in use in ``registry``; without a registry a
+    new one starts with the saved model.  A replaced model stays there and
+    ``restore_previous`` puts it back.
+    """
+    if registry is None:
+        registry = scratch_path(spark, "registry")
+        saved = saved_model(spark, folder, strict=True)
+        store.publish(saved, saved.used_features(), spark, registry)
+    current = store.current_model(spark, registry)
+    if current.name == name:
+        raise ValueError(f"the model in use is called {name} already; name the new one otherwise")
+    rows, feats = training_rows(spark, folder)
+    s = train_settings(spark, folder)
+    new = train_model(rows, feats, s, name, s.missing)
+    new.validate()
+    test = prepare.split_out_of_time(inputs.samples(spark, folder), inputs.settings(spark, folder).split)
+    test = test.filter((F.col("period") == "test") & F.col("label").isin(0, 1))
+    scored = [trees.score_column(test.select("label", *m.used_features()), m).select(F.lit(m.name).alias("model_name"), "label", "score")
+              for m in (current, new)]
+    report = {r["model_name"]: r for r in period_report(cut_lineage(scored[0].unionByName(scored[1])), "model_name").collect()}
+    auc = {m: report[m]["auc"] if m in report else None for m in (current.name, name)}
+    better = None not in auc.values() and auc[name] > auc[current.name]
+    if better:
+        store.publish(new, feats, spark, registry)
+    return spark.createDataFrame(
+        [(m, report[m]["rows"] if m in report else 0, auc[m], report[m]["ks"] if m in report else None, better == (m == name)) for m in auc],
+        "model_name string, rows long, auc double, ks double, chosen boolean")
+
+
 def boost_early_stop(spark: SparkSession, folder: str, max_rounds: int = 200,
                      patience: int | None = None, chunk: int = 25) -> DataFrame:
     """Holdout AUC after every round, stopping 'patience' rounds past the best.

@@ -132,6 +132,29 @@ SELECT model_name, split,
 FROM g
 """
 
+# Track records: for every day, each order's latest delivery known by then.
+HISTORY_FEATURES_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, loaded_at, dt, user_id, driver_id, label, is_prepaid FROM order_samples),
+known AS (
+  SELECT day.dt AS day, d.* FROM (SELECT DISTINCT dt FROM d) day
+  JOIN d ON d.loaded_at < CAST(CAST(day.dt AS VARCHAR) || ' 00:00:00+00' AS TIMESTAMPTZ)
+  QUALIFY row_number() OVER (PARTITION BY day.dt, d.order_id ORDER BY d.loaded_at DESC) = 1),
+h AS (SELECT * FROM known WHERE dt BETWEEN day - 30 AND day - 1),
+u AS (
+  SELECT day, user_id, count(*) AS n, avg(label) FILTER (label IN (0, 1)) AS bad,
+         avg(label) FILTER (label IN (0, 1) AND is_prepaid = 1) AS prepaid FROM h GROUP BY day, user_id),
+v AS (
+  SELECT day, driver_id, count(*) AS n, avg(label) FILTER (label IN (0, 1)) AS bad,
+         avg(label) FILTER (label IN (0, 1) AND is_prepaid = 1) AS prepaid FROM h GROUP BY day, driver_id)
+SELECT d.order_id, d.loaded_at,
+       coalesce(u.n, 0) AS user_orders_30d, u.bad AS user_bad_rate_30d, u.prepaid AS user_prepaid_bad_rate_30d,
+       CASE WHEN d.driver_id IS NOT NULL THEN coalesce(v.n, 0) END AS driver_orders_30d,
+       v.bad AS driver_bad_rate_30d, v.prepaid AS driver_prepaid_bad_rate_30d
+FROM d LEFT JOIN u ON u.day = d.dt AND u.user_id = d.user_id
+       LEFT JOIN v ON v.day = d.dt AND v.driver_id = d.driver_id
+"""
+
 REFERENCE_SQL = {
     "confusion_matrix": CONFUSION_COUNTS_SQL,
     "roc_auc": ROC_AUC_SQL,
@@ -141,4 +164,5 @@ REFERENCE_SQL = {
     "filter_valid_rows": VALID_ROWS_SQL,
     "split_out_of_time": OUT_OF_TIME_SPLIT_SQL,
     "score_buckets": SCORE_BUCKETS_SQL,
+    "add_history_features": HISTORY_FEATURES_SQL,
 }

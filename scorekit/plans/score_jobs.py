@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions import parsing
-from scorekit.operators import analysis, drift, metrics
+from scorekit.operators import analysis, calibration, drift, metrics
 from scorekit.plans import inputs
-from scorekit.session import cut_lineage
+from scorekit.session import cut_lineage, scratch_path
 
 GROUP = ["model_name", "split"]
 DIMENSIONS = ("order_vehicle_id", "create_hour", "order_type")
@@ -126,6 +126,21 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.calibration(hist, metrics.exact_bucket_cuts(hist, GROUP, 10), GROUP)
 
 
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a bad order for every test row, from a mapping learnt on
+    each model's training rows.  The mappings are saved for later orders."""
+    finite = F.abs("score") < float("inf")      # neither null nor NaN
+    once = inputs.scored(spark, folder).filter(finite).dropDuplicates(["model_name", "order_id"])
+    train = cut_lineage(once.filter((F.col("split") == "train") & F.col("label").isin(0, 1)).select("model_name", "score", "label"))
+    test, saved = once.filter(F.col("split") == "test").select("model_name", "order_id", "score"), scratch_path(spark, "calibration")
+    out = test.limit(0).withColumn("probability", F.lit(None).cast("double"))
+    for name in sorted(r["model_name"] for r in train.select("model_name").distinct().collect()):
+        mapping = calibration.fit(train.filter(F.col("model_name") == name))
+        mapping.save(f"{saved}/{name}")
+        out = out.unionByName(calibration.probabilities(test.filter(F.col("model_name") == name), mapping))
+    return out
+
+
 def compare_models(spark: SparkSession, folder: str, a: str = "risk_gbt_a", b: str = "risk_gbt_b") -> DataFrame:
     """Both models on just the orders that both scored: their AUCs, and how
     often each is right where only it flags the order."""

@@ -15,6 +15,7 @@ JOBS = {
     "filter_valid_rows": feature_jobs.filter_valid_rows,
     "split_out_of_time": feature_jobs.split_out_of_time,
     "score_buckets": score_jobs.score_buckets,
+    "add_history_features": feature_jobs.add_history_features,
 }
 TABLES = ["order_samples", "scored_orders", "model_trees", "train_settings"]
 
