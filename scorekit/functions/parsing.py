@@ -133,6 +133,14 @@ def cell_state_sql(name: str, schema: StructType) -> str:
     return f"named_struct('value', {value}, 'state', {state})"
 
 
+def is_missing_sql(name: str, schema: StructType) -> str:
+    """Whether a feature cell is missing, without reading its number."""
+    c = quote(name)
+    if is_text_type(schema, name):
+        return missing_token_sql(c)
+    return f"nullif(CAST({c} AS DOUBLE), CAST('NaN' AS DOUBLE)) IS NULL"
+
+
 # -- Column forms ------------------------------------------------------------
 
 def _name(c: Column | str) -> str:

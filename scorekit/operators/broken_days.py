@@ -18,8 +18,7 @@ LABEL = "label"
 def daily_counts(df: DataFrame, features: list[str]) -> DataFrame:
     """``dt, column_name, hits, rows``: missing cells of each feature by day;
     for the label, bad orders among the labelled ones."""
-    flags = df.selectExpr("dt", LABEL, *[f"{parsing.cell_state_sql(f, df.schema)}.state = '{parsing.MISSING}' AS _m{i}"
-                                         for i, f in enumerate(features)])
+    flags = df.selectExpr("dt", LABEL, *[f"{parsing.is_missing_sql(f, df.schema)} AS _m{i}" for i, f in enumerate(features)])
     daily = flags.groupBy("dt").agg(
         F.count("*").alias("_rows"), F.count_if(F.col(LABEL).isin(0, 1)).alias("_labelled"), F.count_if(F.col(LABEL) == 1).alias("_bad"),
         *[F.count_if(F.col(f"_m{i}")).alias(f"_m{i}") for i in range(len(features))])

@@ -297,22 +297,19 @@ def feature_ks_by_period(spark: SparkSession, folder: str) -> DataFrame:
 def approx_feature_quartiles(spark: SparkSession, folder: str, rank_error: float = 1e-4) -> DataFrame:
     """Quartiles of each kept feature from an approximate quantile summary.
 
-    One aggregation over the hit cells with a sketch per feature; the
-    sketch's relative rank error is ten times tighter than ``rank_error``.
+    One pass keeps a sketch per feature and screens the cells; values are never
+    counted one by one.  The sketch's relative rank error is ten times tighter
+    than ``rank_error``.
     """
     df = inputs.samples(spark, folder)
     feats = inputs.model_features(spark, folder, df)
-    scr = sample_screen(spark, folder, with_labels=False)
-    long = histogram.cells(df.filter(F.col("label").isin(*ANALYSIS_LABELS)), feats)
-    hits = long.filter(F.col("state") == parsing.NUMERIC).join(scr.kept, "feature", "left_semi")
-    accuracy = int(round(10 / rank_error))
-    q = hits.groupBy("feature").agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
-    enough = F.col("n") >= 4
-    out = scr.kept.join(q, "feature", "left")
-    return _named(out.select("feature", *[F.when(enough, F.col("q")[i]).alias(name)
-                                          for i, name in enumerate(("seg_25", "med", "seg_75"))]))
+    hit = F.when(F.col("label").isin(*ANALYSIS_LABELS) & (F.col("state") == parsing.NUMERIC), F.col("value"))
+    found = histogram.cells(df, feats, keep=["label"]).groupBy("feature").agg(
+        F.count_if(F.col("state") == parsing.INVALID).alias("invalid"), F.count(hit).alias("n"),
+        F.percentile_approx(hit, [0.25, 0.5, 0.75], int(round(10 / rank_error))).alias("q"))
+    out = spark.createDataFrame([(f,) for f in feats], "feature string").join(found, "feature", "left")
+    return _named(out.filter("invalid IS NULL OR invalid = 0").select(
+        "feature", *[F.when(F.col("n") >= 4, F.col("q")[i]).alias(name) for i, name in enumerate(("seg_25", "med", "seg_75"))]))
 
 
 def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorekit.functions import parsing
 from scorekit.operators import analysis, calibration, drift, metrics
 from scorekit.plans import inputs
-from scorekit.session import cut_lineage, scratch_path
+from scorekit.session import cut_lineage, materialize_small, scratch_path
 
 GROUP = ["model_name", "split"]
 DIMENSIONS = ("order_vehicle_id", "create_hour", "order_type")
@@ -68,13 +68,14 @@ def auc_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_buckets(spark: SparkSession, folder: str, rank_error: float = 1e-3) -> DataFrame:
     """Score buckets and gaps from approximate quantile cuts (one sketch per
-    group, ten times tighter than ``rank_error``)."""
+    group, ten times tighter than ``rank_error``).  Rows are counted by bucket,
+    never by score, so many different scores cost nothing."""
     s = metrics.labelled(inputs.scored(spark, folder))
-    cuts = metrics.approx_bucket_cuts(s, GROUP, "score", 10, int(round(10 / rank_error)))
-    hist = metrics.score_histogram(s, GROUP)
-    bk = metrics.buckets(hist, cuts, GROUP)
-    return metrics.ks_table(bk, GROUP).select(*GROUP, "seq", "min_score", "max_score",
-                                              "order_num", "bad_num", "gap")
+    # kept, since a sketch may give other cuts when it runs again
+    cuts = materialize_small(metrics.approx_bucket_cuts(s, GROUP, "score", 10, int(round(10 / rank_error))))
+    rows = s.select(*GROUP, F.col("score").alias("value"), F.lit(1).alias("n"), F.col("label").alias("bad"), (1 - F.col("label")).alias("good"))
+    return metrics.ks_table(metrics.buckets(rows, cuts, GROUP), GROUP).select(
+        *GROUP, "seq", "min_score", "max_score", "order_num", "bad_num", "gap")
 
 
 def _score_as_feature(s: DataFrame, keys: list[str], counts: dict) -> DataFrame:
