@@ -6,9 +6,11 @@ documents with all their columns.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.llm import bin_packing, decontaminate, language, quality, simhash
+from scorekit.llm import bin_packing, decontaminate, language, mixture, quality, simhash
 from scorekit.llm.common import stored, table
 
 
@@ -48,3 +50,12 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
+
+
+def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, tokens and mean quality by language and source, before and
+    after each stage that drops documents."""
+    def applied(stage, docs):
+        return stage(spark, docs, folder)
+    return mixture.mixture_by_stage(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                                    [(name, partial(applied, stage)) for name, stage in STAGES[:-1]])
