@@ -201,3 +201,22 @@ def test_trees_do_not_depend_on_how_nodes_are_split(spark, monkeypatch, node_row
     monkeypatch.setattr(boosting, "MET_HISTOGRAMS", met)
     assert models() == want
     assert len(want[0]) > 40
+
+
+def test_rounds_over_few_rows_start_no_jobs(spark):
+    """Jobs take longer to start than such a round takes, so more rounds must not mean more jobs."""
+    df = spark.range(300).selectExpr("id _key", "double(id % 17) x", "int(id % 17 > 8) label", "int(id % 2) _fold")
+
+    def jobs(rounds):
+        s = BoostSettings(num_round=rounds, max_depth=2, min_child_weight=1.0)
+        b = boosting.Booster(df, ["x"], [boosting.ModelSpec("m", s, holdout_fold=k) for k in range(2)], missing=None)
+        group = f"rounds-{rounds}"
+        spark.sparkContext.setJobGroup(group, "training")
+        try:
+            b.run()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [len(b.model(k).trees) for k in range(2)] == [rounds, rounds]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(12) == jobs(2)
