@@ -197,14 +197,17 @@ def test_trees_do_not_depend_on_how_nodes_are_split(spark, monkeypatch, node_row
         return [b.model(k).rows() for k in range(2)]
 
     want = models()
+    monkeypatch.setattr(boosting, "TABLE_ROWS", 0)
     monkeypatch.setattr(boosting, "NODE_ROWS", node_rows)
     monkeypatch.setattr(boosting, "MET_HISTOGRAMS", met)
     assert models() == want
     assert len(want[0]) > 40
 
 
-def test_rounds_over_few_rows_start_no_jobs(spark):
+@pytest.mark.parametrize("node_rows", [boosting.NODE_ROWS, 100])
+def test_rounds_over_few_rows_start_no_jobs(spark, monkeypatch, node_rows):
     """Jobs take longer to start than such a round takes, so more rounds must not mean more jobs."""
+    monkeypatch.setattr(boosting, "NODE_ROWS", node_rows)
     df = spark.range(300).selectExpr("id _key", "double(id % 17) x", "int(id % 17 > 8) label", "int(id % 2) _fold")
 
     def jobs(rounds):
@@ -220,3 +223,14 @@ def test_rounds_over_few_rows_start_no_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < jobs(12) == jobs(2)
+
+
+@pytest.mark.parametrize("rows", [900, 6_000, 150_000])
+def test_histogram_counts_every_feature(rows):
+    """Many rows are counted for several features at a time."""
+    rng = np.random.default_rng(rows)
+    bins, g, h = rng.integers(0, 33, (7, rows)).astype(np.uint8), rng.integers(-9, 9, rows), rng.integers(0, 9, rows)
+    sums = boosting.histogram(bins, g, h, 33)
+    for own, total in zip(bins, sums.transpose(1, 0, 2)):
+        want = [[w[own == b].sum() for b in range(33)] for w in (g, h, np.ones(rows, int))]
+        assert total.tolist() == want
