@@ -1,9 +1,8 @@
 """Feature drift kept current while sample rows arrive.
 
 The base population's cuts are fixed up front (from the base rows, as in
-the batch drift job).  The stream then only counts: per feature and bin the
-base and comparison hits, and per feature the rows and hits of each
-population.  These are exact running totals held in Structured Streaming
+the batch drift job).  The stream then only counts each population's rows
+per feature and bin.  These are exact running totals held in Structured Streaming
 state, so the PSI read from them after all rows have arrived equals the
 batch PSI whatever the batch boundaries, and a restart from the checkpoint
 neither loses nor double-counts a row.
@@ -16,44 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorekit.functions import parsing
-from scorekit.operators import binning, drift, histogram
-
-BIN_STATS = -1          # bin number of the per-feature row/hit totals
-
-
-def drift_counts(rows: DataFrame, features: list[str], cuts: DataFrame,
-                 flag: str = "sample_split") -> DataFrame:
-    """Streaming-safe aggregation of arriving rows into
-    ``(feature, bin, base, comp, base_hits, comp_hits)`` counts; bin
-    ``BIN_STATS`` carries each feature's row totals."""
-    s = F.col(flag)
-    flagged = rows.select(F.when(s == 0, 1).otherwise(0).alias("_base"),
-                          F.when(s == 1, 1).otherwise(0).alias("_comp"), *features)
-    cells = histogram.cells(flagged, features, keep=["_base", "_comp"])
-    cells = cells.filter((F.col("_base") + F.col("_comp")) > 0)
-    joined = cells.join(F.broadcast(cuts), "feature")     # kept features x cuts: bounded
-    ncuts = F.size("cuts")
-    raw = binning.right_closed_bin(F.col("value"), F.col("cuts"))
-    single_above = (ncuts == 1) & (F.col("value") > F.element_at("cuts", 1))
-    hit = F.col("state") == parsing.NUMERIC
-    bin_no = F.when(hit & ~single_above, F.least(raw, ncuts))
-    both = joined.select(
-        "feature", "_base", "_comp", hit.alias("_hit"),
-        F.explode(F.array(F.lit(BIN_STATS), F.coalesce(bin_no, F.lit(None)))).alias("bin"))
-    both = both.filter(F.col("bin").isNotNull())
-    is_stats = F.col("bin") == BIN_STATS
-    return (both.groupBy("feature", "bin")
-            .agg(F.sum(F.when(is_stats, F.col("_base")).otherwise(F.col("_base") * F.col("_hit").cast("int"))).alias("base"),
-                 F.sum(F.when(is_stats, F.col("_comp")).otherwise(F.col("_comp") * F.col("_hit").cast("int"))).alias("comp"),
-                 F.sum(F.when(is_stats & F.col("_hit"), F.col("_base")).otherwise(0)).alias("base_hits"),
-                 F.sum(F.when(is_stats & F.col("_hit"), F.col("_comp")).otherwise(0)).alias("comp_hits")))
+from scorekit.operators import drift
+from scorekit.session import materialize_small
+
+NO_VALUE = 0            # bin number of rows without a number in the feature
+NO_BIN = -1             # and of numbers above a feature's only cut
+
+
+def drift_counts(rows: DataFrame, cuts: dict[str, list[float]], flag: str = "sample_split") -> DataFrame:
+    """Streaming-safe aggregation of arriving rows into ``(feature, bin, base, comp)``
+    counts.  Every row counts once for each feature of ``cuts``."""
+    def bin_sql(name: str, own: list[float]) -> str:
+        """As ``binning.right_closed_bin``, but compiled: it runs for every cell."""
+        inside = " ".join(f"WHEN {name} <= double('{c!r}') THEN {i}" for i, c in enumerate(own, 1))
+        return f"CASE WHEN {name} IS NULL THEN {NO_VALUE} {inside} ELSE {NO_BIN if len(own) == 1 else len(own)} END AS {name}"
+
+    names = [parsing.quote(f) for f in cuts]
+    values = rows.filter(F.col(flag).isin(0, 1)).selectExpr(f"{parsing.quote(flag)} AS _split", *[
+        f"({parsing.cell_state_sql(f, rows.schema)}).value AS {name}" for f, name in zip(cuts, names)])
+    bins = values.selectExpr("_split", *map(bin_sql, names, cuts.values())).unpivot(["_split"], names, "feature", "bin")
+    return bins.groupBy("feature", "bin").agg(F.count_if(F.col("_split") == 0).alias("base"), F.count_if(F.col("_split") == 1).alias("comp"))
 
 
 def start(rows: DataFrame, features: list[str], cuts: DataFrame, out_path: str,
           checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
     """Start the counting stream; every micro-batch replaces ``out_path``
     with the complete current counts."""
-    counts = drift_counts(rows, features, cuts)
+    fixed = {r["feature"]: r["cuts"] for r in cuts.collect()}       # at most as many numbers as features x parts
+    counts = drift_counts(rows, {f: fixed[f] for f in features if f in fixed})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
@@ -69,10 +58,12 @@ def psi_from_counts(spark: SparkSession, out_path: str, cuts: DataFrame,
                     decimals: int = 3) -> DataFrame:
     """PSI and hit ratios per feature from the published counts."""
     c = spark.read.parquet(out_path)
-    stats = c.filter(F.col("bin") == BIN_STATS).select(
-        "feature", F.col("base").alias("base_rows"), F.col("comp").alias("comp_rows"),
-        "base_hits", "comp_hits")
-    bins = c.filter(F.col("bin") != BIN_STATS).select("feature", "bin", "base", "comp")
+    hits = F.col("bin") != NO_VALUE
+    stats = c.groupBy("feature").agg(
+        F.sum("base").alias("base_rows"), F.sum("comp").alias("comp_rows"),
+        F.sum(F.when(hits, F.col("base")).otherwise(0)).alias("base_hits"),
+        F.sum(F.when(hits, F.col("comp")).otherwise(0)).alias("comp_hits"))
+    bins = c.filter(F.col("bin") > 0)
     # every base bin exists even when no comparison row reached it
     allbins = cuts.select("feature", F.explode(F.sequence(F.lit(1), F.size("cuts"))).alias("bin"))
     b = (allbins.join(bins, ["feature", "bin"], "left").join(stats, "feature")
@@ -97,4 +88,4 @@ def psi_from_counts(spark: SparkSession, out_path: str, cuts: DataFrame,
 
 def base_cuts(analysis: drift.DriftAnalysis) -> DataFrame:
     """The fixed cuts of the base population, one row per feature."""
-    return analysis.cuts()
+    return materialize_small(analysis.cuts())
