@@ -234,3 +234,16 @@ def test_histogram_counts_every_feature(rows):
     for own, total in zip(bins, sums.transpose(1, 0, 2)):
         want = [[w[own == b].sum() for b in range(33)] for w in (g, h, np.ones(rows, int))]
         assert total.tolist() == want
+
+
+def test_missing_values_are_told_apart_after_the_scan(spark, monkeypatch):
+    """A test for each feature in the scan makes its code too long to be compiled."""
+    df = spark.createDataFrame([(i, x, i % 2, 0) for i, x in enumerate([1.0, -999.0, 2.0, float("nan"), None, 3.0])],
+                               "_key long, x double, label int, _fold int")
+    plans = []
+    monkeypatch.setattr(boosting, "cut_lineage", lambda d: plans.append(d._jdf.queryExecution().optimizedPlan().toString()) or d)
+    b = boosting.Booster(df, ["x"], [boosting.ModelSpec("m", BoostSettings(num_round=1))], missing=-999.0, max_bins=4)
+    assert b.cuts == {"x": [1.0, 2.0]}
+    bins = {int(k): int(n) for r in b.state.toPandas().itertuples() for k, n in zip(np.frombuffer(r.key, np.int64), np.frombuffer(r.bins, b.narrow))}
+    assert [bins[i] for i in range(6)] == [1, 0, 2, 0, 0, 3]
+    assert plans and "999" not in plans[0]
