@@ -52,3 +52,13 @@ def test_cast_with_default_and_remap_zero(spark):
 def test_threshold_is_strict(spark):
     df = spark.createDataFrame([(0.5,), (0.50001,), (None,)], "s double")
     assert [r[0] for r in df.select(parsing.threshold_score("s")).collect()] == [0, 1, None]
+
+
+def test_only_fractions_are_tested_for_nan(spark):
+    """Such tests make the code for wide tables longer than Java compiles."""
+    df = spark.createDataFrame([(1, 1.5, "2"), (None, float("nan"), "nan"), (3, None, "1e5"), (4, float("inf"), None), (5, -0.0, "x")],
+                               "whole int, part double, text string")
+    sql = {c: parsing.value_sql(c, df.schema) for c in df.columns}
+    assert [tuple(r) for r in df.selectExpr(*sql.values()).collect()] == [
+        (1.0, 1.5, 2.0), (None, None, None), (3.0, None, 1e5), (4.0, float("inf"), None), (5.0, 0.0, None)]
+    assert [c for c, x in sql.items() if "nan" in x.lower()] == ["part"]
