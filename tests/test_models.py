@@ -247,3 +247,14 @@ def test_missing_values_are_told_apart_after_the_scan(spark, monkeypatch):
     bins = {int(k): int(n) for r in b.state.toPandas().itertuples() for k, n in zip(np.frombuffer(r.key, np.int64), np.frombuffer(r.bins, b.narrow))}
     assert [bins[i] for i in range(6)] == [1, 0, 2, 0, 0, 3]
     assert plans and "999" not in plans[0]
+
+
+def test_leaf_vectors_mark_the_reached_leaf_of_each_tree(spark):
+    node = trees.Node
+    deep = {1: node(1, "x", 5.0, True, 1.0, 1.0, None), 2: node(2, None, None, None, None, 1.0, 0.1),
+            3: node(3, "x", 7.0, True, 1.0, 1.0, None), 6: node(6, None, None, None, None, 1.0, 0.2), 7: node(7, None, None, None, None, 1.0, 0.3)}
+    model = trees.TreeModel("two", [deep, {1: node(1, None, None, None, None, 1.0, 0.4)}], ["x"])
+    rows = spark.createDataFrame([(1, 4.0), (2, 6.0), (3, 8.0), (3, 8.0), (4, None)], "id int, x double")
+    found = sorted((r["id"], r["_x"].size, *r["_x"].indices.tolist(), *r["_x"].values.tolist())
+                   for r in model_jobs.leaf_vectors(rows, model, ["x"], None, ["id"]).collect())
+    assert found == [(1, 16, 2, 9, 1.0, 1.0), (2, 16, 6, 9, 1.0, 1.0), (3, 16, 7, 9, 1.0, 1.0), (3, 16, 7, 9, 1.0, 1.0), (4, 16, 2, 9, 1.0, 1.0)]
