@@ -258,3 +258,22 @@ def test_leaf_vectors_mark_the_reached_leaf_of_each_tree(spark):
     found = sorted((r["id"], r["_x"].size, *r["_x"].indices.tolist(), *r["_x"].values.tolist())
                    for r in model_jobs.leaf_vectors(rows, model, ["x"], None, ["id"]).collect())
     assert found == [(1, 16, 2, 9, 1.0, 1.0), (2, 16, 6, 9, 1.0, 1.0), (3, 16, 7, 9, 1.0, 1.0), (3, 16, 7, 9, 1.0, 1.0), (4, 16, 2, 9, 1.0, 1.0)]
+
+
+def test_subtree_tells_the_leaf_of_each_row(spark):
+    rng = np.random.default_rng(3)
+    n, size, depth = 60_000, 9, 7
+    bins = rng.integers(0, size, (5, n)).astype(np.uint8)
+    s = BoostSettings(num_round=1, max_depth=depth, eta=0.1, min_child_weight=5.0, gamma=0.0, seed=1)
+    g = np.rint((0.5 - (bins[0] + bins[1] * bins[2] + rng.normal(0, 9, n) > 20)) * boosting.SCALE)
+    h = np.full(n, 0.25 * boosting.SCALE)
+    at, reached = np.flatnonzero(rng.random(n) < 0.8), np.zeros(n, np.int64)
+    joined = boosting.JoinedBins(bins, size)
+    for rows in (at, at[:2000], at[:100]):
+        assert (joined.histogram(rows, g, h) == boosting.histogram(bins[:, rows[:999]], g[rows[:999]], h[rows[:999]], size)
+                + sum(boosting.histogram(bins[:, own], g[own], h[own], size) for own in np.split(rows[999:], range(900, len(rows), 900)))).all()
+    found = boosting.Splitter([boosting.ModelSpec("m", s)], 0, [size - 1] * 5).subtree(0, 1, joined, g, h, at, reached)
+    tree = boosting.GrowingTree(depth, open={1: (0, 0, len(at))})
+    tree.place(0, {r[:2]: dict(zip(boosting.SPLIT_COLUMNS, r)) for r in found}, s)
+    assert len(tree.leaves) > 50 and not tree.open
+    assert (reached[at] == boosting.nodes_reached(bins, tree, depth, at)).all() and np.count_nonzero(reached) == len(at)
