@@ -277,3 +277,10 @@ def test_subtree_tells_the_leaf_of_each_row(spark):
     tree.place(0, {r[:2]: dict(zip(boosting.SPLIT_COLUMNS, r)) for r in found}, s)
     assert len(tree.leaves) > 50 and not tree.open
     assert (reached[at] == boosting.nodes_reached(bins, tree, depth, at)).all() and np.count_nonzero(reached) == len(at)
+
+
+def test_grid_search_finds_the_cuts_once(spark, sf001, monkeypatch):
+    calls, found = [], boosting.feature_cuts
+    monkeypatch.setattr(boosting, "feature_cuts", lambda *a: calls.append(a) or found(*a))
+    rows = model_jobs.grid_search(spark, sf001, num_round=1).collect()
+    assert len(rows) == 6 and sum(r["is_best"] for r in rows) == 1 and len(calls) == 1
