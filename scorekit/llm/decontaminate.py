@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -31,6 +32,7 @@ MIN_COSINE = 0.3
 MIN_OVERLAP = 0.7       # of an item's words, in order
 MIN_ANSWER = 0.5        # of its answer's words, in order
 CHUNK_WORDS = 1 << 17
+TEXTS_AT_ONCE = 500     # texts of a batch that are in memory as Python strings
 SUMMED_ROWS = 32        # rows of a matrix that are added up together
 _WORD = re.compile(r"\w+")
 _TO_SPACE = {i: " " for i in range(128) if not _WORD.match(chr(i))}     # the fast way for ASCII texts
@@ -93,13 +95,21 @@ def word_ids(text: str, vocabulary: dict[str, int]) -> np.ndarray:
     return np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few enough at a time to hold their texts as Python strings."""
+    for b in batches:
+        for k in range(0, b.num_rows, TEXTS_AT_ONCE):
+            yield b.slice(k, TEXTS_AT_ONCE)
+
+
 def coded_documents(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     """``docs`` (doc_id, text) as (doc_id, words): texts are split once, however
     many passes follow.  The stored table compresses well, being mostly 0."""
     def run(batches):
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "words": [word_ids(t, vocabulary).tobytes() for t in texts_of(b["text"])]})
-    return stored(docs.selectExpr("cast(doc_id as string)", "text").mapInPandas(run, "doc_id string, words binary"), "coded-documents")
+        for b in _slices(batches):
+            words = [word_ids(t, vocabulary).tobytes() for t in texts_of(b.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(words, pa.binary())], ["doc_id", "words"])
+    return stored(docs.selectExpr("cast(doc_id as string)", "text").mapInArrow(run, "doc_id string, words binary"), "coded-documents")
 
 
 def _coded(column) -> list[np.ndarray]:
@@ -310,7 +320,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return docs
 
     def run(batches):
-        for b in batches:
+        for b in _slices(batches):
             texts = [word_ids(t, vocabulary) for t in texts_of(b.column("text").to_pylist())]
             leaked = {f[0] for search in searches for f in search.leaks(texts)}
             yield b.filter(pa.array([i not in leaked for i in range(b.num_rows)], pa.bool_()))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from scorekit.llm import decontaminate as dec
 
@@ -72,3 +73,10 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark):
     for often in (True, False):
         own = {(d, i) for d, i in want if (i == 0) == often}
         assert len(got & own) >= 0.98 * len(own)
+
+
+def test_texts_are_read_a_few_at_a_time():
+    rows = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(2 * dec.TEXTS_AT_ONCE + 1)]})
+    parts = list(dec._slices(iter([rows, rows.slice(0, 0)])))
+    assert [p.num_rows for p in parts] == [dec.TEXTS_AT_ONCE] * 2 + [1]
+    assert pa.Table.from_batches(parts).to_pydict() == rows.to_pydict()
